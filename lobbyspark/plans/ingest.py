@@ -138,6 +138,11 @@ flat AS (
 FILING_SELECT = ("filing_uuid, filing_year, filing_period, company, client_name_raw, registrant_name, "
                  "lobbying_spend, issue_codes, specific_issues, agencies")
 
+ALIAS_YEAR_GRID_SQL = f"""SELECT alias, CAST(y AS INTEGER) AS year, company, alias_rank,
+  'client_name=' || replace(url_encode(alias), '%20', '+') || '&filing_year=' || y
+    || '&format=json&limit={params.PAGE_LIMIT}' AS query
+FROM company_aliases, (SELECT unnest([{', '.join(str(y) for y in params.YEARS)}]) AS y)"""
+
 RESOLVE_SPEND_SQL = f"""WITH {PAGES_CTE}
 SELECT fetch_id, position, f->>'$.filing_uuid' AS filing_uuid, spend FROM resolved"""
 

@@ -11,6 +11,7 @@ from lobbyspark.operators import profiles as pr
 from lobbyspark.operators import spend as sp
 from lobbyspark.operators import topics as tp
 from lobbyspark.operators.ingest import FILING_COLUMNS, INGEST_ORDER, first_in_ingest_order, flatten_pages
+from lobbyspark.plans.ingest import INGEST_FILING_PAGES_SQL
 from lobbyspark.plans.reports import loaded_filings
 from lobbyspark.session import output_dir, scratch_dir
 from lobbyspark.sources.files import write_json_lines, write_report_csv
@@ -105,3 +106,7 @@ def filings_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2025-08-10
     create_filings_table(pages.where(F.col("landed_at") < cut), aliases, table)
     merge_pages(spark, pages.where(F.col("landed_at") >= cut), aliases, table)
     return read_filings_table(spark, table)
+
+
+# The merged table equals one ingest of all pages.
+FILINGS_UPSERT_SQL = INGEST_FILING_PAGES_SQL
