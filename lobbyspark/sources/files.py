@@ -62,17 +62,23 @@ def write_filings_csv(filings: DataFrame, path: str) -> None:
     filings_to_csv_frame(filings).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def _list(c: str):
+    """Pipe-joined text back to a list; an empty list was written as ''."""
+    return F.when(F.col(c).isNull() | (F.col(c) == ""), F.array().cast("array<string>")).otherwise(
+        F.split(c, r"\|")).alias(c)
+
+
 def read_filings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read filings written by ``write_filings_csv`` back into the typed table."""
     raw = spark.read.schema(FILINGS_CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    # Ingest writes '' for absent names and text; CSV cannot tell a quoted '' from null.
     return raw.select(
-        "filing_uuid", "filing_year", "filing_period", "company", "client_name_raw",
-        "registrant_name", "lobbying_spend",
-        F.when(F.col("issue_codes") == "", F.array().cast("array<string>"))
-        .otherwise(F.split("issue_codes", r"\|")).alias("issue_codes"),
+        "filing_uuid", "filing_year", "filing_period", "company",
+        F.coalesce("client_name_raw", F.lit("")).alias("client_name_raw"),
+        F.coalesce("registrant_name", F.lit("")).alias("registrant_name"), "lobbying_spend",
+        _list("issue_codes"),
         F.coalesce("specific_issues", F.lit("")).alias("specific_issues"),
-        F.when(F.col("agencies") == "", F.array().cast("array<string>"))
-        .otherwise(F.split("agencies", r"\|")).alias("agencies"),
+        _list("agencies"),
     )
 
 
