@@ -8,6 +8,8 @@
   flag from issue text, to flag filings that carry no codes.
 * ``issue_code_model``: Spark ML multinomial naive Bayes over hashed term
   counts, trained on one row per (filing, code); it ranks codes per filing.
+  Its model is a dense classes x features matrix, so the hashed feature
+  space is kept at 2^15 (about 70 codes x 32768 doubles).
 
 Train/test splits assign each filing to a side by a seeded hash of its id,
 so every filing is used and the split does not depend on partitioning.
@@ -72,7 +74,12 @@ def _text_ok():
 
 
 def has_codes():
-    return F.size(code_list("issue_codes")) > 0
+    return F.coalesce(F.size(code_list("issue_codes")), F.lit(0)) > 0
+
+
+def _text():
+    """Issue text for the tokenizer, never null (Spark may evaluate it before a null filter)."""
+    return F.coalesce(F.col("specific_issues"), F.lit("")).alias("specific_issues")
 
 
 def _features(num_features: int) -> list:
@@ -86,7 +93,7 @@ def _features(num_features: int) -> list:
 def topic_training_rows(filings: DataFrame, codes: Sequence[str] = params.TOPIC_CODES) -> DataFrame:
     """Filings with usable text and at least one issue code, labelled by the code topic flag."""
     return filings.where(_text_ok() & has_codes()).select(
-        "filing_uuid", "company", "specific_issues",
+        "filing_uuid", "company", _text(),
         code_flag("issue_codes", codes).cast("double").alias("label"))
 
 
@@ -120,7 +127,7 @@ def evaluate_topic_model(filings: DataFrame, seed: int = 11, test_share: float =
 def topic_text_classifier(filings: DataFrame, codes: Sequence[str] = params.TOPIC_CODES) -> DataFrame:
     """Topic flag predicted from text for filings that carry no issue codes, with its probability."""
     model = fit_topic_model(topic_training_rows(filings, codes))
-    target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", "specific_issues")
+    target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", _text())
     pred = model.transform(target)
     return pred.select(
         "filing_uuid", "company",
@@ -132,10 +139,10 @@ def topic_text_classifier(filings: DataFrame, codes: Sequence[str] = params.TOPI
 def code_training_rows(filings: DataFrame) -> DataFrame:
     """One row per (filing, issue code) of filings with usable text."""
     return filings.where(_text_ok() & has_codes()).select(
-        "filing_uuid", "specific_issues", F.explode(code_list("issue_codes")).alias("code"))
+        "filing_uuid", _text(), F.explode(code_list("issue_codes")).alias("code"))
 
 
-def fit_code_model(rows: DataFrame, num_features: int = 1 << 18,
+def fit_code_model(rows: DataFrame, num_features: int = 1 << 15,
                    smoothing: float = 1.0) -> tuple[list[str], PipelineModel]:
     """Code labels (by index) and a text-to-code naive Bayes model trained on (filing, code) rows."""
     indexer = StringIndexer(inputCol="code", outputCol="label", handleInvalid="skip").fit(rows)
@@ -157,7 +164,7 @@ def _ranked_codes(labels: list[str], model: PipelineModel, docs: DataFrame, k: i
 def issue_code_classifier(filings: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most likely issue codes from text, for filings that carry no codes."""
     labels, model = fit_code_model(code_training_rows(filings))
-    target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", "specific_issues")
+    target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", _text())
     ranked = _ranked_codes(labels, model, target, k)
     return target.select("filing_uuid", "company").join(ranked, "filing_uuid")
 
@@ -166,7 +173,7 @@ def evaluate_code_model(filings: DataFrame, k: int = 3, seed: int = 11,
                         test_share: float = 0.2) -> DataFrame:
     """Held-out precision of the top code and recall within the top ``k``, with a most-frequent-code baseline."""
     labelled = filings.where(_text_ok() & has_codes()).select(
-        "filing_uuid", "specific_issues", code_list("issue_codes").alias("actual")).withColumn(
+        "filing_uuid", _text(), code_list("issue_codes").alias("actual")).withColumn(
         "_test", split_side("filing_uuid", seed, test_share))
     train_docs, test_docs = labelled.where(~F.col("_test")), labelled.where(F.col("_test"))
     rows = train_docs.select("filing_uuid", "specific_issues", F.explode("actual").alias("code"))
