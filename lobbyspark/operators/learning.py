@@ -97,8 +97,8 @@ def topic_training_rows(filings: DataFrame, codes: Sequence[str] = params.TOPIC_
         code_flag("issue_codes", codes).cast("double").alias("label"))
 
 
-def fit_topic_model(rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.01,
-                    max_iter: int = 50) -> PipelineModel:
+def fit_topic_model(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
+                    max_iter: int = 25) -> PipelineModel:
     stages = _features(num_features) + [
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),

@@ -47,10 +47,11 @@ def approx_top_agencies(filings: DataFrame, min_share: float = 0.02) -> DataFram
     f = filings.select(F.explode(F.concat(F.array_distinct(F.coalesce(
         agency_list("agencies"), F.array().cast("array<string>"))), marker)).alias("agency"))
     counts = f.groupBy("agency").agg(F.count(F.lit(1)).alias("filings_est"))
-    total = counts.where(F.col("agency").isNull()).select(F.col("filings_est").alias("_n"))
-    named = counts.where(F.col("agency").isNotNull())
-    j = named.join(F.broadcast(total), how="inner", on=F.lit(True))
+    # The total rides along as the marker row; a window over the per-agency
+    # counts (one row per agency) hands it to every row without a join.
+    total = F.max(F.when(F.col("agency").isNull(), F.col("filings_est"))).over(Window.partitionBy(F.lit(0)))
     scale = int(round(1 / min_share))
+    j = counts.withColumn("_n", total).where(F.col("agency").isNotNull())
     return j.where(F.col("filings_est") * F.lit(scale) >= F.col("_n")).select("agency", "filings_est")
 
 

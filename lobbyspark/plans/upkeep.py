@@ -17,6 +17,8 @@ from lobbyspark.session import output_dir, scratch_dir
 from lobbyspark.sources.files import write_json_lines, write_report_csv
 from lobbyspark.sources.tables import read_aliases, read_pages
 
+# Buckets of the filings table by filing id; a merge rewrites only the buckets it touches.
+# Raise it with the table size so a bucket stays a few hundred megabytes.
 BUCKETS = 64
 
 
@@ -69,7 +71,8 @@ def _bucket(col: str = "filing_uuid"):
 def create_filings_table(pages: DataFrame, aliases: DataFrame, table_dir: str) -> None:
     """Write the ingest of ``pages`` as a filings table, bucketed by filing id, with ingest-order keys."""
     winners = first_in_ingest_order(flatten_pages(pages, aliases)).select(*INGEST_ORDER, *FILING_COLUMNS)
-    winners.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    bucketed = winners.withColumn("bucket", _bucket()).repartition("bucket")
+    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
 
 def merge_pages(spark: SparkSession, pages: DataFrame, aliases: DataFrame, table_dir: str) -> None:
@@ -89,7 +92,7 @@ def merge_pages(spark: SparkSession, pages: DataFrame, aliases: DataFrame, table
     affected = current.join(touched, "bucket", "left_semi")
     merged = first_in_ingest_order(affected.unionByName(new))
     staged = scratch_dir(spark, "filings-merge")
-    merged.write.partitionBy("bucket").parquet(staged)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staged)
     spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
 

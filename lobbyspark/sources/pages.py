@@ -57,9 +57,24 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, PAGE_BODY, JSON_OPTIONS)
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give JSON parsing every core when the scan yields fewer partitions than the cluster has.
+
+    A large landed table already splits into many more partitions than
+    cores, and then nothing is moved; a small one (a few big row groups)
+    would otherwise parse on a few cores.  Streams are left as they come.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def with_parsed_body(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``page`` (parsed body), ``json_ok`` and ``has_results`` to landed pages."""
-    parsed = pages.withColumn("page", parse_body(F.col(body_col)))
+    parsed = spread_for_parsing(pages).withColumn("page", parse_body(F.col(body_col)))
     return parsed.withColumn(
         "json_ok", F.col(body_col).isNotNull() & F.col(f"page.{CORRUPT}").isNull()
     ).withColumn(
