@@ -82,11 +82,13 @@ def resolve_results(results: DataFrame) -> DataFrame:
         "_expenses", _amount("f.expenses"))
     r = r.withColumn("spend", resolved_spend(F.col("_income"), F.col("_expenses"))).withColumn(
         "year", parse_year("f.filing_year"))
-    reason = (
-        F.when(F.col("_income").isNull() | F.col("_expenses").isNull(), F.lit("bad_amount"))
+    filing_reason = (
+        F.when(F.col("f").isNull(), F.lit(None))
+        .when(F.col("_income").isNull() | F.col("_expenses").isNull(), F.lit("bad_amount"))
         .when(F.col("f.client").isNull(), F.lit("null_client"))
         .when(F.col("year").isNull(), F.lit("bad_year"))
     )
+    reason = F.coalesce(F.col("page_reason"), filing_reason) if "page_reason" in results.columns else filing_reason
     return r.withColumn("reason", reason).drop("_income", "_expenses")
 
 
@@ -112,7 +114,7 @@ def _agencies(acts, cap: int):
 def flatten_results(resolved: DataFrame, text_cap: int = params.ISSUE_TEXT_CAP,
                     agency_cap: int = params.AGENCY_CAP) -> DataFrame:
     """The ten filing fields of each kept result (no reject reason, spend not 0), with its origin."""
-    kept = resolved.where(F.col("reason").isNull() & (F.col("spend") != 0))
+    kept = resolved.where(F.col("reason").isNull() & F.col("f").isNotNull() & (F.col("spend") != 0))
     acts = F.coalesce(F.col("f.lobbying_activities"),
                       F.array().cast(resolved.schema["f"].dataType["lobbying_activities"].dataType))
     return kept.select(
@@ -131,10 +133,32 @@ def flatten_results(resolved: DataFrame, text_cap: int = params.ISSUE_TEXT_CAP,
     )
 
 
+def triage(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One pass over landed pages: a row per result of a good page, and a row per rejected page.
+
+    Each row carries its ``reason`` (page reason first, then filing reason)
+    or none.  Both the quarantine and the flattened filings derive from
+    this, so a job that needs both parses every body once.
+    """
+    labelled = labelled_pages(pages, aliases)
+    good = F.col("page_reason").isNull()
+    results = F.when(good & (F.col("http_status") == 200) & F.col("has_results"), F.col("page.results"))
+    keep = [c for c in labelled.columns if c not in ("page", "body", "json_ok", "has_results")]
+    rows = labelled.select(*keep, F.posexplode_outer(results).alias("position", "f"))
+    rows = rows.where(F.col("page_reason").isNotNull() | F.col("f").isNotNull())
+    return resolve_results(rows)
+
+
 def flatten_pages(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every kept filing result of every landed page, before deduplication."""
-    labelled = labelled_pages(pages, aliases).where(F.col("page_reason").isNull())
-    return flatten_results(resolve_results(readable_results(labelled)))
+    return flatten_results(triage(pages, aliases))
+
+
+def rejects_of(triaged: DataFrame) -> DataFrame:
+    """Rejected pages (filing id null) and rejected filings, with their reason."""
+    r = triaged.where(F.col("reason").isNotNull())
+    return r.select("fetch_id", F.when(F.col("page_reason").isNull(), F.col("f.filing_uuid")).alias(
+        "filing_uuid"), "reason")
 
 
 def first_in_ingest_order(flat: DataFrame) -> DataFrame:
@@ -150,13 +174,7 @@ def ingest_pages(pages: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every rejected page (filing id null) and every rejected filing of a good page, with its reason."""
-    labelled = labelled_pages(pages, aliases)
-    page_rejects = labelled.where(F.col("page_reason").isNotNull()).select(
-        "fetch_id", F.lit(None).cast("string").alias("filing_uuid"), F.col("page_reason").alias("reason"))
-    good = labelled.where(F.col("page_reason").isNull())
-    filing_rejects = resolve_results(readable_results(good)).where(F.col("reason").isNotNull()).select(
-        "fetch_id", F.col("f.filing_uuid").alias("filing_uuid"), "reason")
-    return page_rejects.unionByName(filing_rejects)
+    return rejects_of(triage(pages, aliases))
 
 
 def resolve_spend(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lobbyspark import params
 from lobbyspark.operators import ingest as ig
 from lobbyspark.plans._sql import decimal, rnd, trim, year
-from lobbyspark.session import output_dir
+from lobbyspark.session import output_dir, scratch_dir
 from lobbyspark.sources.files import write_filings_csv
 from lobbyspark.sources.tables import read_aliases, read_pages
 
@@ -43,8 +43,13 @@ def ingest_filing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages, aliases = read_pages(spark, data_dir), read_aliases(spark, data_dir)
     out = output_dir(spark, "page_ingest")
-    ig.quarantine(pages, aliases).write.mode("overwrite").parquet(f"{out}/rejects")
-    ig.ingest_pages(pages, aliases).write.mode("overwrite").parquet(f"{out}/filings")
+    # Parse every body once: the triaged rows are staged and both outputs read them.
+    staged = scratch_dir(spark, "page-triage")
+    ig.triage(pages, aliases).write.parquet(staged)
+    triaged = spark.read.parquet(staged)
+    ig.rejects_of(triaged).write.mode("overwrite").parquet(f"{out}/rejects")
+    ig.first_in_ingest_order(ig.flatten_results(triaged)).select(*ig.FILING_COLUMNS).write.mode(
+        "overwrite").parquet(f"{out}/filings")
     filings = spark.read.parquet(f"{out}/filings")
     write_filings_csv(filings, f"{out}/filings_csv")
     return filings
