@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that tests compare the jobs with.
+"""Building blocks of the DuckDB SQL that states each job's result, which tests compare the jobs with.
 
 Each fragment states the same rule as the Spark column expression of the
 same name in ``lobbyspark.functions``, so both engines compute identical

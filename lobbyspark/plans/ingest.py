@@ -85,7 +85,7 @@ def restart_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.restart_fetch_plan(read_pages(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 def _amount(x: str) -> str:
     return f"(CASE WHEN {x} IS NULL OR {x} = '' THEN CAST(0 AS DECIMAL(38,6)) ELSE {decimal(x)} END)"
