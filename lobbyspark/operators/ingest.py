@@ -121,6 +121,7 @@ def flatten_results(resolved: DataFrame, text_cap: int = params.ISSUE_TEXT_CAP,
         "fetch_id", F.col("position").cast("int").alias("position"), "crawl_id", "alias_rank",
         "request_alias", "request_year", "page_no",
         F.col("f.filing_uuid").alias("filing_uuid"),
+        F.col("f.filing_type").alias("filing_type"),
         F.col("year").alias("filing_year"),
         F.col("f.filing_period").alias("filing_period"),
         "company",
@@ -266,6 +267,27 @@ def restart_fetch_plan(pages: DataFrame) -> DataFrame:
         "request_alias", "request_year", "last_page", "crawls")
 
 
+def amendment_share(flat: DataFrame) -> DataFrame:
+    """Per company and filing year of ingested filings: filings, amendments and their share and spend.
+
+    An amendment is a filing whose type ends in 'A' (a corrected or re-filed
+    report); a high share flags companies whose disclosures keep changing.
+    Counts use the deduplicated filings (first copy in ingest order).
+    """
+    kept = first_in_ingest_order(flat)
+    amended = F.coalesce(F.col("filing_type").endswith("A"), F.lit(False))
+    a = kept.groupBy("company", "filing_year").agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.count(F.when(amended, F.lit(1))).alias("amendments"),
+        F.sum(F.when(amended, F.col("lobbying_spend"))).alias("_amended"),
+    )
+    return a.select(
+        "company", "filing_year", "filings", "amendments",
+        (F.col("amendments") / F.col("filings") * F.lit(100.0)).alias("amendment_share_pct"),
+        F.coalesce(F.col("_amended"), F.lit(0)).cast("decimal(18,2)").alias("amended_spend"),
+    )
+
+
 def alias_year_grid(aliases: DataFrame, years=params.YEARS, page_limit: int = params.PAGE_LIMIT) -> DataFrame:
     """Every request of the acquisition: each alias for each year, with its encoded query string.
 

@@ -178,10 +178,10 @@ def evaluate_code_model(filings: DataFrame, k: int = 3, seed: int = 11,
     train_docs, test_docs = labelled.where(~F.col("_test")), labelled.where(F.col("_test"))
     rows = train_docs.select("filing_uuid", "specific_issues", F.explode("actual").alias("code"))
     labels, model = fit_code_model(rows)
-    top_code = rows.groupBy("code").count().orderBy(F.col("count").desc(), F.col("code")).limit(1)
+    top = rows.groupBy("code").count().orderBy(F.col("count").desc(), F.col("code")).first()
+    base_code = top["code"] if top else ""
     ranked = _ranked_codes(labels, model, test_docs.select("filing_uuid", "specific_issues"), k)
-    j = test_docs.join(ranked, "filing_uuid").join(
-        F.broadcast(top_code.select(F.col("code").alias("_base"))), how="inner", on=F.lit(True))
+    j = test_docs.join(ranked, "filing_uuid").withColumn("_base", F.lit(base_code))
     hit_k = F.size(F.array_intersect("actual", "predicted_codes"))
     return j.agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -74,3 +74,33 @@ def registrant_market_share(filings: DataFrame) -> DataFrame:
         F.when(F.col("_year_total") != 0,
                _dbl("usd") / _dbl("_year_total") * F.lit(100.0)).alias("share_pct"),
     )
+
+
+def registrant_switching(filings: DataFrame) -> DataFrame:
+    """Outside firms a company took on and dropped from one year to the next, with the spend moved.
+
+    For each company and year whose previous year also has filings with a
+    known registrant: firms new this year and their spend, firms used the
+    year before but not this year and their spend that year, and firms kept.
+    Works on (company, registrant, year) aggregates, so the year-to-year
+    join is over firms, not filings.
+    """
+    f = filings.where(F.col("company").isNotNull() & F.col("registrant_name").isNotNull())
+    per = f.groupBy("company", F.col("registrant_name").alias("r"), "year").agg(F.sum("spend").alias("usd"))
+    years = per.select("company", "year").distinct()
+    pairs = years.join(years.select("company", (F.col("year") + 1).alias("year")), ["company", "year"])
+    cur = per.select("company", "r", "year", F.col("usd").alias("cur"))
+    prev = per.select("company", "r", (F.col("year") + 1).alias("year"), F.col("usd").alias("prev"))
+    both = cur.join(prev, ["company", "r", "year"], "full_outer").join(pairs, ["company", "year"], "left_semi")
+    a = both.groupBy("company", "year").agg(
+        F.count(F.when(F.col("prev").isNull(), F.lit(1))).alias("registrants_new"),
+        F.count(F.when(F.col("cur").isNull(), F.lit(1))).alias("registrants_dropped"),
+        F.count(F.when(F.col("cur").isNotNull() & F.col("prev").isNotNull(), F.lit(1))).alias("registrants_kept"),
+        F.sum(F.when(F.col("prev").isNull(), F.col("cur"))).alias("_new"),
+        F.sum(F.when(F.col("cur").isNull(), F.col("prev"))).alias("_dropped"),
+    )
+    return a.select(
+        "company", "year", "registrants_new", "registrants_dropped", "registrants_kept",
+        _dbl(F.coalesce(F.col("_new"), F.lit(0))).alias("spend_new"),
+        _dbl(F.coalesce(F.col("_dropped"), F.lit(0))).alias("spend_dropped"),
+    )

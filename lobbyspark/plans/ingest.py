@@ -80,6 +80,11 @@ def late_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.late_page_audit(read_pages(spark, data_dir))
 
 
+def amendment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ingested filings per company and year that are amendments, with their spend."""
+    return ig.amendment_share(ig.flatten_pages(read_pages(spark, data_dir), read_aliases(spark, data_dir)))
+
+
 def restart_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request chains to fetch again after a stopped crawl."""
     return ig.restart_fetch_plan(read_pages(spark, data_dir))
@@ -126,7 +131,8 @@ resolved AS (
 ),
 flat AS (
   SELECT fetch_id, position, crawl_id, alias_rank, request_alias, request_year, page_no,
-    f->>'$.filing_uuid' AS filing_uuid, yr AS filing_year, f->>'$.filing_period' AS filing_period,
+    f->>'$.filing_uuid' AS filing_uuid, f->>'$.filing_type' AS filing_type, yr AS filing_year,
+    f->>'$.filing_period' AS filing_period,
     company, COALESCE(f->>'$.client.name', '') AS client_name_raw,
     COALESCE(f->>'$.registrant.name', '') AS registrant_name, spend AS lobbying_spend,
     list_sort(list_distinct(list_filter(
@@ -160,6 +166,21 @@ SELECT {FILING_SELECT} FROM (
     ORDER BY crawl_id, alias_rank, request_year, page_no, fetch_id, position) AS _r FROM flat)
 WHERE _r = 1"""
 
+AMENDMENT_SHARE_SQL = f"""WITH {PAGES_CTE},
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY filing_uuid
+      ORDER BY crawl_id, alias_rank, request_year, page_no, fetch_id, position) AS _r FROM flat)
+  WHERE _r = 1
+)
+SELECT company, filing_year, count(*) AS filings,
+  count(*) FILTER (WHERE COALESCE(ends_with(filing_type, 'A'), false)) AS amendments,
+  count(*) FILTER (WHERE COALESCE(ends_with(filing_type, 'A'), false)) / count(*) * 100.0
+    AS amendment_share_pct,
+  CAST(COALESCE(SUM(lobbying_spend) FILTER (WHERE COALESCE(ends_with(filing_type, 'A'), false)), 0)
+       AS DECIMAL(18,2)) AS amended_spend
+FROM kept GROUP BY company, filing_year"""
+
 QUARANTINE_REJECTS_SQL = f"""WITH {PAGES_CTE}
 SELECT fetch_id, NULL::VARCHAR AS filing_uuid, page_reason AS reason FROM labelled
 WHERE page_reason IS NOT NULL

@@ -460,6 +460,30 @@ FROM (SELECT registrant_name AS registrant, year, count(*) AS filings, SUM(spend
 JOIN (SELECT year, SUM(spend) AS total FROM loaded GROUP BY year) t ON a.year = t.year""")
 
 
+def registrant_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firms taken on and dropped by each company from one year to the next."""
+    return rg.registrant_switching(loaded_filings(spark, data_dir))
+
+
+REGISTRANT_SWITCHING_SQL = with_loaded(f"""SELECT company, year,
+  count(*) FILTER (WHERE prev IS NULL) AS registrants_new,
+  count(*) FILTER (WHERE cur IS NULL) AS registrants_dropped,
+  count(*) FILTER (WHERE cur IS NOT NULL AND prev IS NOT NULL) AS registrants_kept,
+  {dbl('COALESCE(SUM(cur) FILTER (WHERE prev IS NULL), 0)')} AS spend_new,
+  {dbl('COALESCE(SUM(prev) FILTER (WHERE cur IS NULL), 0)')} AS spend_dropped
+FROM (
+  SELECT COALESCE(c.company, p.company) AS company, COALESCE(c.year, p.year) AS year, c.usd AS cur,
+         p.usd AS prev
+  FROM per c FULL OUTER JOIN (SELECT company, r, year + 1 AS year, usd FROM per) p
+    ON c.company = p.company AND c.r = p.r AND c.year = p.year) x
+WHERE EXISTS (SELECT 1 FROM yrs a JOIN yrs b ON a.company = b.company AND a.year = b.year + 1
+              WHERE a.company = x.company AND a.year = x.year)
+GROUP BY company, year""",
+    "per AS (SELECT company, registrant_name AS r, year, SUM(spend) AS usd FROM loaded "
+    "WHERE company IS NOT NULL AND registrant_name IS NOT NULL GROUP BY company, registrant_name, year)",
+    "yrs AS (SELECT DISTINCT company, year FROM per)")
+
+
 # ---------------------------------------------------------------- audits of the raw export
 
 def uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed HTTP responses of the paged filings search, raw JSON bodies."""
     return read_table(spark, data_dir, "filing_pages")
+
+
+def read_page_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several landed batches of pages as one table; repeated pages stay repeated.
+
+    One multi-path scan: Spark lists every batch and splits the files
+    across tasks, instead of a union of per-batch reads.
+    """
+    return spark.read.parquet(*paths)

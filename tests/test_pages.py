@@ -132,3 +132,13 @@ def test_restart_plan_and_late_pages(spark):
     assert plan == [("BOLT", 2023, 1, 2)]
     late = [(r.fetch_id, r.lag_seconds) for r in ig.late_page_audit(p).collect()]
     assert late == [(3, 18000)]
+
+
+def test_batches_read_together_keep_repeats(spark, tmp_path, landed):
+    from lobbyspark.sources.tables import read_page_batches
+    pages, _ = landed
+    first, second = str(tmp_path / "b1"), str(tmp_path / "b2")
+    pages.write.parquet(first)
+    pages.where("fetch_id < 3").write.parquet(second)
+    both = read_page_batches(spark, [first, second])
+    assert both.count() == pages.count() + 3
