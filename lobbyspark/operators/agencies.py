@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lobbyspark import params
 from lobbyspark.functions import agency_list
+from lobbyspark.session import checkpoint_dir
 
 
 def _dbl(c):
@@ -81,11 +82,23 @@ def company_agency_similarity(filings: DataFrame, k: int = 3) -> DataFrame:
     itself on agency: a sparse matrix product over aggregates, whose size is
     companies x agencies, not filings.  Companies that share no agency have
     similarity 0; those are filled from the first few companies by name
-    (at most k + 1 are ever needed), so no company-by-company cross product
-    is formed.
+    (k + 1 of them, plus one per negative neighbour), so no
+    company-by-company cross product is formed.  The self-join on agency
+    pairs the companies naming one agency; its size is bounded by the
+    company dimension, not by the number of filings.
     """
-    credit = agency_credit(filings).select("company", "agency", _dbl("usd").alias("v"))
-    companies = filings.where(F.col("company").isNotNull()).select("company").distinct()
+    # One pass over the filings: credited spend per (company, agency), plus a
+    # row with a null agency for every company, so companies without agencies
+    # are still candidates.  The result is small (companies x agencies) and is
+    # checkpointed, because every later step reads it.
+    checkpoint_dir(filings.sparkSession)
+    named = filings.where(F.col("company").isNotNull()).select(
+        "company", "spend", F.explode(F.concat(
+            F.coalesce(agency_list("agencies"), F.array().cast("array<string>")),
+            F.array(F.lit(None).cast("string")))).alias("agency"))
+    table = named.groupBy("company", "agency").agg(F.sum("spend").alias("usd")).checkpoint()
+    credit = table.where(F.col("agency").isNotNull()).select("company", "agency", _dbl("usd").alias("v"))
+    companies = table.select("company").distinct()
     norms = credit.groupBy("company").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
 
     left = credit.select(F.col("company").alias("a"), "agency", F.col("v").alias("va"))
@@ -104,9 +117,11 @@ def company_agency_similarity(filings: DataFrame, k: int = 3) -> DataFrame:
     # first k + 1 + (most negative neighbours of any company) names overall.
     most_negative = sims.where(F.col("similarity") < 0).groupBy("a").count().agg(
         F.max("count")).first()[0] or 0
-    first_names = companies.orderBy("company").limit(k + 1 + int(most_negative)).select(
-        F.col("company").alias("b"))
-    fillers = companies.select(F.col("company").alias("a")).crossJoin(F.broadcast(first_names)).where(
+    # That short list (bounded by k and the neighbour count, not by the data)
+    # is exploded on every company row, so no join is needed.
+    first_names = [r.company for r in companies.orderBy("company").limit(k + 1 + int(most_negative)).collect()]
+    names = F.array(*[F.lit(n) for n in first_names]) if first_names else F.array().cast("array<string>")
+    fillers = companies.select(F.col("company").alias("a"), F.explode(names).alias("b")).where(
         F.col("a") != F.col("b")).select("a", "b", F.lit(0.0).alias("similarity"))
     cand = sims.unionByName(fillers).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
 
