@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lobbyspark import params
 from lobbyspark.functions import round_half_even as rnd
+from lobbyspark.session import checkpoint_dir
 
 MILLION = 1e6
 
@@ -211,38 +212,68 @@ def period_coverage(filings: DataFrame) -> DataFrame:
     return a.select("company", "year", "periods", "filings", _dbl("_usd").alias("spend"))
 
 
-def _rank_at(pct: int):
+def _rank_at(n, pct: int):
     """1-based rank ceil(pct/100 * n) in exact integer arithmetic."""
-    return ((F.col("_n") * F.lit(pct) + F.lit(99)) / F.lit(100)).cast("long")
+    return ((n * F.lit(pct) + F.lit(99)) / F.lit(100)).cast("long")
 
 
-def spend_percentiles(filings: DataFrame, percents: Sequence[int] = (50, 90)) -> DataFrame:
+def spend_percentiles(filings: DataFrame, percents: Sequence[int] = (50, 90), buckets: int = 100) -> DataFrame:
     """Exact percentiles of spend per filing for each company, plus count, max and mean.
 
     pXX is the value at 1-based rank ceil(XX/100 * n) of the sorted values.
-    Filings are first counted per (company, spend) with map-side combining;
-    the cumulative window then runs over distinct values only, so a company
-    holding a third of all filings sorts its distinct amounts, not its rows.
+    The selection is exact but never sorts a whole company in one task:
+
+    1. filings are counted per (company, amount), combined map-side;
+    2. a quantile summary per company cuts its distinct amounts into
+       ``buckets`` ranges of about equal size;
+    3. prefix counts over the buckets (at most ``buckets`` rows per company)
+       locate the bucket holding each target rank;
+    4. only those buckets are ranked exactly, each holding about 1/buckets
+       of the company's amounts.
+
+    A company holding a third of all filings is thus ranked in slices.
     """
-    counts = filings.where(F.col("company").isNotNull()).groupBy("company", "spend").agg(
-        F.count(F.lit(1)).alias("_c"))
-    by_company = Window.partitionBy("company")
-    running = by_company.orderBy("spend").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = counts.select(
-        "company", "spend", "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(by_company).alias("_n"),
+    f = filings.where(F.col("company").isNotNull()).select("company", "spend")
+    checkpoint_dir(filings.sparkSession)
+    counts = f.groupBy("company", "spend").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    # Everything below reads this one checkpointed aggregate of distinct
+    # amounts, so the filings are read once.  Cuts split each company's distinct amounts,
+    # which is what bounds every later sort.
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.groupBy("company").agg(
+        F.percentile_approx(F.col("spend").cast("double"), probs, 10000).alias("_cuts"),
+        F.sum("_c").alias("_n"),
+        F.max("spend").alias("_max"),
+        F.sum(F.col("spend") * F.col("_c")).alias("_sum"),
     )
-    aggs = [F.first("_n").alias("filings")]
+    placed = counts.join(cuts.select("company", "_cuts"), "company").select(
+        "company", "spend", "_c",
+        F.size(F.filter("_cuts", lambda b: b < F.col("spend").cast("double"))).alias("_b"))
+    per_bucket = placed.groupBy("company", "_b").agg(F.sum("_c").alias("_nb"))
+    w = Window.partitionBy("company").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = per_bucket.withColumn("_upto", F.sum("_nb").over(w)).join(
+        cuts.select("company", "_n"), "company")
+    targets = None
     for p in percents:
-        aggs.append(F.min(F.when(F.col("_cum") >= _rank_at(p), F.col("spend"))).alias(f"_p{p}"))
-    aggs += [F.max("spend").alias("_max"), F.sum(F.col("spend") * F.col("_c")).alias("_sum")]
-    a = c.groupBy("company").agg(*aggs)
-    return a.select(
-        "company", "filings",
-        *[_dbl(f"_p{p}").alias(f"p{p}") for p in percents],
+        t = prefix.where((F.col("_upto") >= _rank_at(F.col("_n"), p))
+                         & (F.col("_upto") - F.col("_nb") < _rank_at(F.col("_n"), p))).select(
+            "company", "_b", F.lit(p).alias("_p"),
+            (_rank_at(F.col("_n"), p) - (F.col("_upto") - F.col("_nb"))).alias("_rank_in"))
+        targets = t if targets is None else targets.unionByName(t)
+    inside = placed.join(targets.select("company", "_b").distinct(), ["company", "_b"])
+    wb = Window.partitionBy("company", "_b").orderBy("spend").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.sum("_c").over(wb))
+    picked = ranked.join(targets, ["company", "_b"]).where(
+        (F.col("_cum") >= F.col("_rank_in")) & (F.col("_cum") - F.col("_c") < F.col("_rank_in"))).select(
+        "company", "_p", "spend")
+    values = picked.groupBy("company").pivot("_p", list(percents)).agg(F.first("spend"))
+    out = cuts.join(values, "company", "left")
+    return out.select(
+        "company", F.col("_n").alias("filings"),
+        *[_dbl(F.col(str(p))).alias(f"p{p}") for p in percents],
         _dbl("_max").alias("max_spend"),
-        (_dbl("_sum") / F.col("filings")).alias("mean_spend"),
+        (_dbl("_sum") / F.col("_n")).alias("mean_spend"),
     )
 
 
