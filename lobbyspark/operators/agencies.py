@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lobbyspark import params
 from lobbyspark.functions import agency_list
-from lobbyspark.session import checkpoint_dir
+from lobbyspark.session import checkpoint_dir, stage
 
 
 def _dbl(c):
@@ -96,7 +96,7 @@ def company_agency_similarity(filings: DataFrame, k: int = 3) -> DataFrame:
         "company", "spend", F.explode(F.concat(
             F.coalesce(agency_list("agencies"), F.array().cast("array<string>")),
             F.array(F.lit(None).cast("string")))).alias("agency"))
-    table = named.groupBy("company", "agency").agg(F.sum("spend").alias("usd")).checkpoint()
+    table = stage(named.groupBy("company", "agency").agg(F.sum("spend").alias("usd")))
     credit = table.where(F.col("agency").isNotNull()).select("company", "agency", _dbl("usd").alias("v"))
     companies = table.select("company").distinct()
     norms = credit.groupBy("company").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyspark.session import checkpoint_dir
+from lobbyspark.session import checkpoint_dir, stage
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().select("node", F.col("node").alias("label"))
-    both = both.checkpoint()
-    labels = labels.checkpoint()
+    both = stage(both)
+    labels = stage(labels)
 
     for _ in range(max_rounds):
         # Hook: smallest label among the node and its neighbours.
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         jumped = hooked.join(parent, hooked["label"] == parent["p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
             "old")
-        jumped = jumped.checkpoint()
+        jumped = stage(jumped)
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count() > 0
         labels = jumped.select("node", "label")
         if not changed:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lobbyspark import params
 from lobbyspark.functions import round_half_even as rnd
-from lobbyspark.session import checkpoint_dir
+from lobbyspark.session import checkpoint_dir, stage
 
 MILLION = 1e6
 
@@ -235,7 +235,7 @@ def spend_percentiles(filings: DataFrame, percents: Sequence[int] = (50, 90), bu
     """
     f = filings.where(F.col("company").isNotNull()).select("company", "spend")
     checkpoint_dir(filings.sparkSession)
-    counts = f.groupBy("company", "spend").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    counts = stage(f.groupBy("company", "spend").agg(F.count(F.lit(1)).alias("_c")))
     # Everything below reads this one checkpointed aggregate of distinct
     # amounts, so the filings are read once.  Cuts split each company's distinct amounts,
     # which is what bounds every later sort.

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "lobbyspark.output.dir"
@@ -74,3 +75,17 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def stage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing its plan once.
+
+    An eager ``checkpoint()`` of an unpersisted plan runs it twice (once to
+    count, once to write the files); persisting first lets the write read
+    the cached blocks, which are dropped as soon as the files exist.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
