@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType
 from lobbyspark import params
 from lobbyspark.functions import parse_decimal, parse_year, trim_ws
 from lobbyspark.functions import round_half_even as rnd
-from lobbyspark.sources.pages import entity_name, with_parsed_body
+from lobbyspark.sources.pages import PAGE_OUTLINE, entity_name, with_parsed_body
 
 SPEND_TYPE = DecimalType(18, 2)
 INGEST_ORDER = ("crawl_id", "alias_rank", "request_year", "page_no", "fetch_id", "position")
@@ -205,7 +205,7 @@ def ingest_tally(flat: DataFrame) -> DataFrame:
 
 def unmatched_client_names(pages: DataFrame) -> DataFrame:
     """Returned client names that differ from the searched name, counted per pair."""
-    results = readable_results(with_parsed_body(pages))
+    results = readable_results(with_parsed_body(pages, schema=PAGE_OUTLINE))
     name = F.col("f.client.name")
     r = results.where(name.isNotNull() & (name != F.col("request_alias"))).select(
         "request_alias", name.alias("client_name"))
@@ -216,7 +216,7 @@ def unmatched_client_names(pages: DataFrame) -> DataFrame:
 
 def fetch_status_summary(pages: DataFrame) -> DataFrame:
     """Per crawl and status: responses, unreadable bodies, bodies without results and result count."""
-    p = with_parsed_body(pages)
+    p = with_parsed_body(pages, schema=PAGE_OUTLINE)
     return p.groupBy("crawl_id", "http_status").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(~F.col("json_ok"), F.lit(1))).alias("bad_json"),
@@ -241,7 +241,7 @@ def restart_fetch_plan(pages: DataFrame) -> DataFrame:
     A chain (crawl, alias, year) is complete when pages 1..n are all landed
     readable with results and page n has no next link.
     """
-    p = with_parsed_body(pages)
+    p = with_parsed_body(pages, schema=PAGE_OUTLINE)
     chain = ["crawl_id", "request_alias", "request_year"]
     landed = (F.col("http_status") == 200) & F.col("has_results")
     # One row per (chain, page number) seen; the window then spans one chain's pages.

@@ -49,12 +49,25 @@ PAGE_BODY = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+# Just enough of a page for audits of the crawl itself: whether it parses, its
+# next link, and per result the filing id and the returned client name.
+# Parsing this outline skips the nested activities, the costly part.
+PAGE_OUTLINE = T.StructType([
+    T.StructField("count", T.LongType()),
+    T.StructField("next", T.StringType()),
+    T.StructField("results", T.ArrayType(T.StructType([
+        T.StructField("filing_uuid", T.StringType()),
+        T.StructField("client", NAMED),
+    ]))),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def parse_body(body: Column) -> Column:
-    """The body as a struct of PAGE_BODY; ``_corrupt_body`` is set when it is not valid JSON."""
-    return F.from_json(body, PAGE_BODY, JSON_OPTIONS)
+def parse_body(body: Column, schema: T.StructType = PAGE_BODY) -> Column:
+    """The body as a struct of ``schema``; ``_corrupt_body`` is set when it is not valid JSON."""
+    return F.from_json(body, schema, JSON_OPTIONS)
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
@@ -72,9 +85,9 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def with_parsed_body(pages: DataFrame, body_col: str = "body") -> DataFrame:
+def with_parsed_body(pages: DataFrame, body_col: str = "body", schema: T.StructType = PAGE_BODY) -> DataFrame:
     """Add ``page`` (parsed body), ``json_ok`` and ``has_results`` to landed pages."""
-    parsed = spread_for_parsing(pages).withColumn("page", parse_body(F.col(body_col)))
+    parsed = spread_for_parsing(pages).withColumn("page", parse_body(F.col(body_col), schema))
     return parsed.withColumn(
         "json_ok", F.col(body_col).isNotNull() & F.col(f"page.{CORRUPT}").isNull()
     ).withColumn(
