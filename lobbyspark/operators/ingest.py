@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType
 from lobbyspark import params
 from lobbyspark.functions import parse_decimal, parse_year, trim_ws
 from lobbyspark.functions import round_half_even as rnd
-from lobbyspark.sources.pages import PAGE_OUTLINE, entity_name, with_parsed_body
+from lobbyspark.sources.pages import PAGE_AMOUNTS, PAGE_OUTLINE, entity_name, with_parsed_body
 
 SPEND_TYPE = DecimalType(18, 2)
 INGEST_ORDER = ("crawl_id", "alias_rank", "request_year", "page_no", "fetch_id", "position")
@@ -180,7 +180,7 @@ def quarantine(pages: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def resolve_spend(pages: DataFrame) -> DataFrame:
     """Spend of every result of a readable status-200 page, before any filtering (null if unreadable)."""
-    results = readable_results(with_parsed_body(pages))
+    results = readable_results(with_parsed_body(pages, schema=PAGE_AMOUNTS))
     spend = resolved_spend(_amount("f.income"), _amount("f.expenses"))
     return results.select("fetch_id", F.col("position").cast("int").alias("position"),
                           F.col("f.filing_uuid").alias("filing_uuid"), spend.alias("spend"))

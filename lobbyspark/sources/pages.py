@@ -62,6 +62,16 @@ PAGE_OUTLINE = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+# Per result only the id and the two amounts, for spend resolution.
+PAGE_AMOUNTS = T.StructType([
+    T.StructField("results", T.ArrayType(T.StructType([
+        T.StructField("filing_uuid", T.StringType()),
+        T.StructField("income", T.StringType()),
+        T.StructField("expenses", T.StringType()),
+    ]))),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
