@@ -91,3 +91,29 @@ def test_merge_is_idempotent_and_equals_full_ingest(spark, chunks):
     upkeep.merge_pages(spark, parts[1], aliases, table)
     twice = _rows(upkeep.read_filings_table(spark, table), FILING_COLUMNS)
     assert once == twice == _rows(ingest_pages(pages, aliases), FILING_COLUMNS)
+
+
+def test_stream_with_only_rejected_pages_leaves_empty_tables(spark):
+    from tests import builders as b
+    # Made-up pages that are all refused: a throttled reply and a cut-off body.
+    rows = [b.page(0, "ACME", 2023, 1, '{"detail": "throttled"}', status=429),
+            b.page(1, "ACME", 2023, 1, '{"count": 1, "results": [{"filing_u')]
+    pages = b.pages(spark, rows)
+    aliases = b.aliases(spark, [("ACME", "Acme", 1)])
+    run = tempfile.mkdtemp(prefix="lobbyspark-stream-")
+    landing = os.path.join(run, "landing")
+    pages.write.parquet(landing)
+    stream = st.read_page_stream(spark, landing, pages.schema)
+    st.start_filings_stream(stream, aliases, os.path.join(run, "t"), os.path.join(run, "c"),
+                            keep_annual=True).awaitTermination()
+    assert st.read_filings(spark, os.path.join(run, "t")).count() == 0
+    assert st.read_annual(spark, os.path.join(run, "t")).count() == 0
+
+
+def test_parsing_is_spread_only_when_the_scan_is_narrow(spark):
+    from lobbyspark.sources.pages import spread_for_parsing
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(10).coalesce(1)
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
+    assert spread_for_parsing(wide).rdd.getNumPartitions() == cores * 2
