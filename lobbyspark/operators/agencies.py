@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyspark import params
-from lobbyspark.functions import agency_list
+from lobbyspark.functions import agency_list, code_list
 from lobbyspark.session import checkpoint_dir, stage
 
 
@@ -75,6 +75,28 @@ def agency_year_trend(filings: DataFrame) -> DataFrame:
     return a.select("agency", "year", "filings", _dbl("_usd").alias("spend"))
 
 
+def issue_agency_spend(filings: DataFrame) -> DataFrame:
+    """Per (issue code, agency): filings naming both, their spend once per filing, and companies.
+
+    Each filing pairs its own distinct codes with its own distinct agencies (a
+    handful of each), so the exploded rows grow with the filings and never
+    pair rows of different filings.  The aggregate then shuffles one partial
+    row per key per task; the key space is codes x agencies, a bounded
+    vocabulary, so even a company holding a third of all filings adds no
+    hot task.
+    """
+    agencies = F.array_distinct(agency_list("agencies"))
+    pairs = F.flatten(F.transform(code_list("issue_codes"), lambda c: F.transform(
+        agencies, lambda a: F.struct(c.alias("code"), a.alias("agency")))))
+    e = filings.select("company", "spend", F.explode(pairs).alias("p"))
+    a = e.groupBy(F.col("p.code").alias("code"), F.col("p.agency").alias("agency")).agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.sum("spend").alias("_usd"),
+        F.countDistinct("company").alias("companies"),
+    )
+    return a.select("code", "agency", "filings", _dbl("_usd").alias("spend"), "companies")
+
+
 def company_agency_similarity(filings: DataFrame, k: int = 3) -> DataFrame:
     """For each company, the ``k`` other companies whose agency spend vectors are most alike (cosine).
 

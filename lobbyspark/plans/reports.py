@@ -384,6 +384,18 @@ FROM (SELECT year, spend, unnest(list_distinct({agency_list('agencies')})) AS ag
 GROUP BY agency, year""")
 
 
+def issue_agency_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings, spend and companies per (issue code, agency) named together on a filing."""
+    return ag.issue_agency_spend(loaded_filings(spark, data_dir))
+
+
+ISSUE_AGENCY_SPEND_SQL = with_loaded(f"""SELECT code, agency, count(*) AS filings,
+  {dbl('SUM(spend)')} AS spend, count(DISTINCT company) AS companies
+FROM (SELECT company, spend, code, unnest(list_distinct({agency_list('agencies')})) AS agency
+      FROM (SELECT company, spend, agencies, unnest({code_list('issue_codes')}) AS code FROM loaded))
+GROUP BY code, agency""")
+
+
 def company_agency_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most alike companies by agency targeting, per company."""
     return ag.company_agency_similarity(loaded_filings(spark, data_dir))

@@ -10,8 +10,8 @@ from tests.conftest import data_dir
 EXPORT_JOBS = [
     reports.annual_spend, reports.growth_rates, reports.yoy_growth, reports.spend_pivot,
     reports.lobbying_intensity, reports.company_totals, reports.keyword_exposure, reports.topic_share,
-    reports.keyword_hits_by_term, reports.issue_code_pairs, reports.agency_spend, reports.top_agencies,
-    reports.agency_reach, reports.company_agency_similarity, reports.registrant_concentration, reports.registrant_market_share,
+    reports.keyword_hits_by_term, reports.issue_code_pairs, reports.issue_agency_spend, reports.agency_spend,
+    reports.top_agencies, reports.agency_reach, reports.company_agency_similarity, reports.registrant_concentration, reports.registrant_market_share,
     reports.spend_percentiles, reports.spend_outliers, reports.brief_header, reports.ranked_reports,
     reports.uniqueness_audit, reports.cross_company_duplicates, sketches.approx_top_agencies,
     sketches.sample_filings_per_company,

@@ -102,6 +102,27 @@ def test_agencies_trimmed_and_credited_whole_spend(spark):
     assert reach == {"A": (1, 100.0), "B": (1, 100.0)}
 
 
+def test_issue_agency_pairs_count_each_filing_once(spark):
+    rows = [
+        # Repeated agency and padded codes: each (code, agency) pair still counts once.
+        b.export_row("p1", 2023, "Omega", 100, 0, codes="TAX| DEF |TAX", agencies="A|A| B"),
+        b.export_row("p2", 2024, "Sigma", 40, 1, codes="TAX", agencies="A|nan"),
+        # No agencies and no codes: no pairs.
+        b.export_row("p3", 2023, "Omega", 7, 2, codes="TAX", agencies=None),
+        b.export_row("p4", 2023, "Omega", 9, 3, codes=None, agencies="A"),
+        # A later copy of p1 under another company is not loaded.
+        b.export_row("p1", 2023, "Sigma", 500, 4, codes="TAX", agencies="A"),
+    ]
+    f = _load(spark, rows, [("Omega", "Tech"), ("Sigma", "Tech")])
+    got = {(r.code, r.agency): (r.filings, r.spend, r.companies) for r in ag.issue_agency_spend(f).collect()}
+    assert got == {
+        ("TAX", "A"): (2, 140.0, 2),
+        ("TAX", "B"): (1, 100.0, 1),
+        ("DEF", "A"): (1, 100.0, 1),
+        ("DEF", "B"): (1, 100.0, 1),
+    }
+
+
 def test_top_agencies_ties_go_alphabetically(spark):
     rows = [b.export_row("t1", 2023, "Tau", 50, 0, agencies="Dd|Cc|Bb|Aa")]
     f = _load(spark, rows, [("Tau", "Tech")])
