@@ -17,6 +17,7 @@ from lobbyspark.operators.ingest import FILING_COLUMNS, ingest_pages
 from lobbyspark.plans import upkeep
 from lobbyspark.sources.tables import read_aliases, read_pages
 from lobbyspark.streaming import pages as st
+from lobbyspark.streaming.pages import WINNER_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -63,6 +64,45 @@ def test_stream_restarts_without_loss_or_double_counting(spark, chunks):
     assert _rows(st.read_annual(spark, table), cols) == _rows(expected, cols)
 
 
+def _batch_ids(table):
+    return sorted(int(n.split("=")[1]) for n in os.listdir(os.path.join(table, "filings_delta"))
+                  if n.startswith("batch_id="))
+
+
+def test_snapshots_leave_every_read_unchanged(spark, chunks):
+    d, pages, parts = chunks
+    aliases = read_aliases(spark, d)
+    run = tempfile.mkdtemp(prefix="lobbyspark-stream-")
+    landing, table, ckpt = (os.path.join(run, x) for x in ("landing", "table", "ckpt"))
+
+    def run_once():
+        stream = st.read_page_stream(spark, landing, pages.schema, max_files_per_trigger=1)
+        st.start_filings_stream(stream, aliases, table, ckpt, keep_annual=True).awaitTermination()
+
+    _land(parts[0], landing)
+    run_once()
+    _land(parts[1], landing)
+    run_once()
+    first, second = _batch_ids(table)[-2:]
+    from_deltas = _rows(st.read_filings(spark, table, before_batch=second), WINNER_COLUMNS)
+    st.snapshot_tables(spark, table, first)
+    assert _rows(st.read_filings(spark, table, before_batch=second), WINNER_COLUMNS) == from_deltas
+    # The second snapshot is folded from the first plus one delta; repeating it changes nothing.
+    st.snapshot_tables(spark, table, second)
+    st.snapshot_tables(spark, table, second)
+    _land(parts[2], landing)
+    run_once()
+    assert _batch_ids(table)[-1] > second
+
+    batch = ingest_pages(pages, aliases)
+    assert _rows(st.read_filings(spark, table), FILING_COLUMNS) == _rows(batch, FILING_COLUMNS)
+    expected = batch.groupBy("company", "filing_year").agg(
+        F.count(F.lit(1)).alias("filings"), F.sum("lobbying_spend").cast("decimal(18,2)").alias("spend"))
+    cols = ["company", "filing_year", "filings", "spend"]
+    assert _rows(st.read_annual(spark, table), cols) == _rows(expected, cols)
+    assert sorted(os.listdir(os.path.join(table, "filings_snapshot"))) == [f"through={first}", f"through={second}"]
+
+
 def test_hourly_counts_stream_matches_batch(spark, chunks):
     d, pages, parts = chunks
     run = tempfile.mkdtemp(prefix="lobbyspark-stream-")
