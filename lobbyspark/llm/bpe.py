@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -94,26 +95,29 @@ class BacktrackingBpe:
         text = data.decode("latin-1")
         if text in self.ranks:
             return [self.ranks[text]]
-        longest: list[str] = [""] * (len(text) + 1)
-        for end, token in self.automaton.iter(text):
-            longest[end + 1 - len(token)] = token
-        open_ends = [True] * (len(text) + 1)
-        out: list[str] = []
-        at, token = 0, longest[0]
+        # Mostly the longest tokens, taken one after another, fit as they are.
+        out = [token for _, token in self.automaton.iter_long(text)]
+        fit = next((i for i, pair in enumerate(zip(out, out[1:])) if not self.fits(*pair)), None)
+        if fit is None:
+            return [self.ranks[token] for token in out]
+        token, out = out[fit + 1], out[:fit + 1]
+        at, closed = sum(map(len, out)), set()
         while at < len(text):
-            if open_ends[at + len(token)] and (not out or self.fits(out[-1], token)):
+            end = at + len(token)
+            if end not in closed and (not out or self.fits(out[-1], token)):
                 out.append(token)
-                at += len(token)
-                token = longest[at]
+                at = end
+                if at < len(text):
+                    token = next(self.automaton.iter_long(text, at))[1]
                 continue
             token = self.shorter(token)
             if not token:
                 if not out:
                     raise ValueError("the vocabulary lacks single bytes")
-                open_ends[at] = False
+                # Nothing fits here: the token before must end elsewhere.
+                closed.add(at)
                 token = out.pop()
                 at -= len(token)
-                # The position is closed now, so the next turn takes a shorter token.
         return [self.ranks[token] for token in out]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -124,7 +128,7 @@ class BacktrackingBpe:
 def _vocabulary(path: str) -> tuple[BacktrackingBpe, PieceEncoder]:
     """Built once in each Python worker, then reused by its later tasks."""
     bpe = BacktrackingBpe(read_ranks(path))
-    match = lambda text: np.array(bpe.encode(text.encode()), "<u4").tobytes()
+    match = lambda text: pack("<%dI" % len(ids := bpe.encode(text.encode())), *ids)
     return bpe, PieceEncoder(regex.compile(PATTERN).findall, match)
 
 

@@ -14,7 +14,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A space inside a longer run of white space is no place to cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
 
 
 class Cache(dict):
@@ -26,9 +26,7 @@ class Cache(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
-            # The oldest eighth goes; frequent pieces among it return at once.
-            for key in [k for k, _ in zip(self, range(CACHE_ENTRIES // 8))]:
-                del self[key]
+            self.clear()  # frequent pieces return at once
         out = self[piece] = self.make(piece)
         return out
 
