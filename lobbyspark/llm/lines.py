@@ -17,14 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbyspark.llm.bytesets import FOLDED_VALUES, SPACE, hash_spans, mix, text_pieces
+from lobbyspark.llm.bloom import repeat_filter
+from lobbyspark.llm.bytesets import FOLDED_VALUES, SPACE, hash_spans, text_pieces
 from lobbyspark.session import stage
 
 MIN_CHARS = 10
-BITS_PER_LINE = 12
-PROBES = 4
-MAX_FILTER_BITS = 1 << 28
-PART_BYTES = 1 << 17
 
 
 def line_keys(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,30 +39,6 @@ def line_keys(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row, a, b, hash_spans(raw, a, b, FOLDED_VALUES), chars[b] - chars[a] >= MIN_CHARS
 
 
-class BitSet:
-    """A Bloom filter over 64-bit hashes."""
-
-    def __init__(self, bits: int, data: np.ndarray | None = None):
-        self.mask = np.uint64(bits - 1)
-        self.data = np.zeros(bits // 8, np.uint8) if data is None else data
-
-    def _places(self, hashes: np.ndarray) -> np.ndarray:
-        step = mix(hashes) | np.uint64(1)
-        return (hashes[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & self.mask
-
-    def add(self, hashes: np.ndarray) -> None:
-        places = np.unique(self._places(hashes))
-        if len(places):
-            at = (places >> np.uint64(3)).astype(np.int64)
-            first = np.flatnonzero(np.diff(at, prepend=-1))
-            bits = np.left_shift(1, (places & np.uint64(7)).astype(np.int64))
-            self.data[at[first]] |= np.bitwise_or.reduceat(bits, first).astype(np.uint8)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        places = self._places(hashes)
-        return np.all(self.data[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8) & 1, axis=1)
-
-
 def _distinct(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Hashes with each one once per row."""
     order = np.lexsort((hashes, row))
@@ -75,45 +48,9 @@ def _distinct(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return hashes[new]
 
 
-def repeat_filter(texts: DataFrame) -> BitSet:
-    """A filter that knows every line key held by two rows of ``texts`` (and by chance a few more)."""
-    lines = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
-    bits = min(MAX_FILTER_BITS, max(PART_BYTES * 8, 1 << int(lines * BITS_PER_LINE - 1).bit_length()))
-    columns = "part int, once binary, twice binary"
-
-    def emit(once: BitSet, twice: BitSet) -> Iterator[pa.RecordBatch]:
-        for part, start in enumerate(range(0, bits // 8, PART_BYTES)):
-            a, b = once.data[start:start + PART_BYTES], twice.data[start:start + PART_BYTES]
-            if a.any():
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
-                                                  "once": [a.tobytes()], "twice": [b.tobytes()]})
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = BitSet(bits), BitSet(bits)
-        for batch in batches:
-            for _, raw, offsets in text_pieces(batch):
-                row, _, _, hashes, long = line_keys(raw, offsets)
-                found, counts = np.unique(_distinct(row[long], hashes[long]), return_counts=True)
-                twice.add(found[(counts > 1) | once.has(found)])
-                once.add(found)
-        yield from emit(once, twice)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for part, *pair in zip(*(c.to_pylist() for c in batch.columns)):
-                a, b = (np.frombuffer(x, np.uint8) for x in pair)
-                once, twice = parts.setdefault(part, [np.zeros_like(a), np.zeros_like(b)])
-                twice |= b | (once & a)
-                once |= a
-        for part, (once, twice) in parts.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "once": [b""], "twice": [twice.tobytes()]})
-
-    merged = texts.select("text").mapInArrow(fill, columns).repartition("part").mapInArrow(merge, columns)
-    out = BitSet(bits)
-    for part in merged.select("part", "twice").toLocalIterator():
-        out.data[part.part * PART_BYTES:(part.part + 1) * PART_BYTES] = np.frombuffer(part.twice, np.uint8)
-    return out
+def _long_keys(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    row, _, _, hashes, long = line_keys(raw, offsets)
+    return _distinct(row[long], hashes[long])
 
 
 def _digest(key: memoryview) -> bytes:
@@ -125,7 +62,8 @@ def repeated_line_keys(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``doc``, a struct that orders documents, and ``text``.
     """
-    suspected = texts.sparkSession.sparkContext.broadcast(repeat_filter(texts))
+    lines = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0]
+    suspected = texts.sparkSession.sparkContext.broadcast(repeat_filter(texts, lines or 1, _long_keys))
     kind = texts.schema["doc"].dataType.simpleString()
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,3 +129,11 @@ def line_digests(docs: DataFrame) -> DataFrame:
     """Per row: lines, dropped lines, and the hash of the text that stays."""
     return drop_repeated_lines(docs.select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents with their texts cut down, all columns as before; ``n_chars`` follows the new text."""
+    cut = drop_repeated_lines(docs)
+    return cut.select(*(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias(c) if c == "doc_id" else F.col("kept").alias(c) if c == "text"
+        else F.length("kept").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"other.`{c}`") for c in docs.columns))

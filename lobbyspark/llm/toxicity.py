@@ -8,7 +8,7 @@ windows do.  An average over the whole text would drown a few insults.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -177,13 +177,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return train([row.text.encode() for row in rows], np.array([row.label for row in rows], np.float32))
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """Score every whole text: doc_id, score, and ``other``, a struct of the remaining columns and the text.
+def score_texts(docs: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
+    """Score every whole text: doc_id, score, and ``kept``, a struct of the columns named in ``keep``.
 
     Null and empty texts and those without words score 0.
     """
-    everything = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), everything.alias("other"))
+    kept = F.struct(*(F.col(f"`{c}`") for c in keep)) if keep else F.lit(None).cast("struct<none:int>")
+    slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept.alias("kept"))
     kinds = {f.name: f.dataType.simpleString() for f in slim.schema}
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -191,12 +191,17 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(score_piece(shared.value, raw, offsets)), rows.column(2)], ["doc_id", "score", "other"])
+                    [rows.column(0), pa.array(score_piece(shared.value, raw, offsets)), rows.column(2)], ["doc_id", "score", "kept"])
 
-    return slim.mapInArrow(score, f"doc_id {kinds['doc_id']}, score double, other {kinds['other']}")
+    return slim.mapInArrow(score, f"doc_id {kinds['doc_id']}, score double, kept {kinds['kept']}")
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row: doc_id, whether its label was kept from training, score, and the verdict at ``THRESHOLD``."""
-    scored = score_texts(docs.select("doc_id", "text"), fit(docs, labels))
+    scored = score_texts(docs, fit(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``THRESHOLD``, with all their columns."""
+    return score_texts(docs, fit(docs, labels), docs.columns).where(F.col("score") < THRESHOLD).select("kept.*")
