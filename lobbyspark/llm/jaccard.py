@@ -2,16 +2,18 @@
 
 The distance of two sets is the number of shingles in which they differ, and
 sets that link lie within a small radius.  Sets that share a whole slice of
-their shingles meet in the region of a pivot, the first of them.  Inside a
-region every set is described by its difference from the pivot.  Two sets that
-link, one of them out of the pivot's reach, share a difference from it, so
-regions split again by differences until nothing is left to compare.  Sets near
-the border of the pivot's ball go to both sides, by the triangle inequality.
+their shingles meet in a region.  The region's pivot is the set of shingles that
+most of its members have, and each member is described by its differences from
+it.  Two members that link either are close enough to the pivot for the triangle
+inequality to say so, or share a difference.  So a region splits by differences
+into regions of half its size at most, until each fits one task.  Members
+near the border of the pivot's ball go to both sides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,6 @@ LINK = 19
 CLASS_SIZES = np.unique((9 * 1.25 ** np.arange(90)).astype(np.int64))
 #: Shingles in a region that one task compares; larger regions are split first.
 REGION_SHINGLES = 4_000_000
-SMALL_GROUP = 24
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -72,32 +73,68 @@ def slice_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.setxor1d(a, b, assume_unique=True)
+class View(NamedTuple):
+    """A region seen from its pivot."""
 
+    #: 19 times the differences from the pivot, less the set size.  Two members
+    #: whose slacks sum to 0 or less link, by the triangle inequality.
+    slack: np.ndarray
+    #: Keys of smaller regions, and which member each belongs to.
+    keys: np.ndarray
+    owners: np.ndarray
 
-def linked(n_differences: int, n_a: int, n_b: int) -> bool:
-    return LINK * n_differences <= n_a + n_b
 
+def majority(flat: np.ndarray, members: int) -> np.ndarray:
+    """The shingles that more than half of the members have."""
+    shingles, counts = np.unique(flat, return_counts=True)
+    return shingles[2 * counts > members]
 
-def split_keys(shingles: np.ndarray, pivot: np.ndarray) -> tuple[bool, np.ndarray]:
-    """Whether a set links to the pivot, and the keys under which its other partners meet it.
 
-    Inside the pivot's ball the keys are the smallest differences from the pivot,
-    outside it the smallest shingles.  One more than the differences that a link
-    allows is enough.  In the border both kinds are given.
+def differences(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in which sets, given end to end, differ from the pivot, and the set that each belongs to."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.minimum(np.searchsorted(pivot, flat), max(len(pivot) - 1, 0))
+    common = pivot[at] == flat if len(pivot) else np.zeros(len(flat), bool)
+    lacks = np.ones((len(sizes), len(pivot)), bool)
+    lacks[owner[common], at[common]] = False
+    whose, missing = np.nonzero(lacks)
+    return np.concatenate([flat[~common], pivot[missing]]), np.concatenate([owner[~common], whose])
+
+
+def view(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> View:
+    """What splits a region that is too large for one task.
+
+    Linked members that share a difference share one of their first few, one more
+    than the differences that a link allows.  Outside the pivot's ball a set's own
+    shingles take the place of its differences; in the border both are keys.
     """
-    apart = differences(shingles, pivot)
-    reach = len(shingles) // 9 + 1
+    keys, owners = differences(flat, sizes, pivot)
+    apart = np.bincount(owners, minlength=len(sizes))
+    reach = sizes // 9 + 1
     radius = 3 * (len(pivot) // 9 + 1)
-    keys = [apart[:reach]] if len(apart) <= radius + reach else []
-    if len(apart) > radius:
-        keys.append(mix(shingles[:reach]))
-    return linked(len(apart), len(shingles), len(pivot)), np.concatenate(keys)
+    near = (apart <= radius + reach)[owners]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    far = (apart > radius)[owner]
+    keys, owners = _first(keys[near], owners[near], reach)
+    own, of = _first(flat[far], owner[far], reach)
+    return View(LINK * apart - sizes, np.concatenate([keys, mix(own)]), np.concatenate([owners, of]))
+
+
+def _first(keys: np.ndarray, owners: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest ``reach`` keys of each owner."""
+    order = np.lexsort((keys, owners))
+    keys, owners = keys[order], owners[order]
+    rank = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return keys[rank < reach[owners]], owners[rank < reach[owners]]
 
 
 def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Enough links (pairs of positions) to connect every group of linked sets in a region."""
+    """Connect linked sets of a region: pairs of a position and the smallest one that links reach from it.
+
+    Members that the triangle inequality links to the one closest to the pivot are
+    connected.  Each other member is compared with all at once, by counting the
+    differences from the pivot that it shares with them.
+    """
     parent = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -106,53 +143,32 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             i = parent[i]
         return i
 
-    out: list[tuple[int, int]] = []
-    compared: set[tuple[int, int]] = set()
-
-    def link(i: int, j: int) -> None:
-        if (a := root(i)) != (b := root(j)):
-            parent[a] = b
-            out.append((i, j))
-
-    regions = [np.arange(len(sets))]
-    while regions:
-        members = regions.pop()
-        if len({root(i) for i in members}) < 2:
-            continue
-        if len(members) <= SMALL_GROUP:
-            for at, i in enumerate(members.tolist()):
-                for j in members[at + 1:].tolist():
-                    n, m = len(sets[i]), len(sets[j])
-                    if LINK * abs(n - m) > n + m or (i, j) in compared or root(i) == root(j):
-                        continue
-                    compared.add((i, j))
-                    if linked(len(differences(sets[i], sets[j])), n, m):
-                        link(i, j)
-            continue
-        pivot, others = members[0], members[1:]
-        keys, alone = [], np.zeros(len(others), bool)
-        for at, i in enumerate(others):
-            near, own = split_keys(sets[i], sets[pivot])
-            if near:
-                link(i, pivot)
-            alone[at] = not near
-            keys.append(own)
-        if not alone.any():
-            continue
-        owner = np.repeat(np.arange(len(others)), [len(k) for k in keys])
-        key = np.concatenate(keys)
-        order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
-        cuts = np.flatnonzero(np.diff(key)) + 1
-        starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(key)]])
-        seen = set()
-        for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-            group = owner[a:b]
-            # Sets within the pivot's reach are connected through it already.
-            if alone[group].any() and (name := group.tobytes()) not in seen:
-                seen.add(name)
-                regions.append(others[group])
-    return out
+    sizes = np.array([len(s) for s in sets])
+    flat = np.concatenate(sets)
+    keys, owners = differences(flat, sizes, majority(flat, len(sets)))
+    apart = np.bincount(owners, minlength=len(sets))
+    slack = LINK * apart - sizes
+    closest = int(np.argmin(slack))
+    core = slack + slack[closest] <= 0
+    core[closest] = True
+    _, name, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    holders = owners[np.argsort(name, kind="stable")]
+    begins = np.cumsum(counts) - counts
+    own = name[np.argsort(owners, kind="stable")]
+    own_at = np.concatenate([[0], np.cumsum(apart)])
+    for i in range(len(sets)):
+        if core[i]:
+            found = [closest]
+        else:
+            mine = own[own_at[i]:own_at[i + 1]]
+            n = counts[mine]
+            places = np.arange(int(n.sum())) + np.repeat(begins[mine] - np.cumsum(n) + n, n)
+            shared = np.bincount(holders[places], minlength=len(sets))
+            found = np.flatnonzero(slack[i] + slack <= 2 * LINK * shared).tolist()
+        for j in found:
+            a, b = root(i), root(j)
+            parent[max(a, b)] = min(a, b)
+    return [(i, root(i)) for i in range(len(sets)) if root(i) != i]
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -199,43 +215,53 @@ def _region_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"src": [nodes[i] for i, _ in pairs], "dst": [nodes[j] for _, j in pairs]}, dtype="int64")
 
 
-def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the sets of large regions with their pivots: node, pivot, linked, and the keys of new regions."""
+def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """See the members of large regions from their pivots: region, node, slack, and keys of new regions."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
+            regions = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(s) for s in found])))
+            yield pa.RecordBatch.from_arrays([regions, pa.array(np.concatenate(found))], ["region", "shingle"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pivots = batch.column(1).to_pylist()
-            found = [split_keys(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-                     for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            marks = mix(np.array(pivots, np.int64).view(np.uint64))
-            keys = [mix(own ^ mark).view(np.int64) for mark, (_, own) in zip(marks, found)]
+            slacks, keys = [], []
+            for region, own, pivot in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
+                own = np.frombuffer(own, np.uint64)
+                seen = view(own, np.array([len(own)]), np.sort(np.array(pivot or [], np.int64).view(np.uint64)))
+                slacks.append(int(seen.slack[0]))
+                keys.append(mix(seen.keys ^ mix(np.array([region], np.int64).view(np.uint64))).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([near for near, _ in found], pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-                ["node", "pivot", "linked", "keys"])
+                [batch.column(0), batch.column(1), pa.array(slacks, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["region", "node", "slack", "keys"])
 
-    pivots = members.groupBy("region").agg(F.min("node").alias("pivot"))
-    pairs = members.join(pivots, "region").where("node != pivot").select("node", "pivot").distinct()
-    of = sets.select("node", "shingles")
-    both = pairs.join(of, "node").join(of.select(F.col("node").alias("pivot"), F.col("shingles").alias("centre")), "pivot")
-    return both.select("node", "pivot", "shingles", "centre").mapInArrow(
-        compare, "node bigint, pivot bigint, linked boolean, keys array<bigint>")
+    rows = members.join(sets, "node")
+    counts = rows.select("region", "shingles").mapInArrow(spread, "region bigint, shingle bigint").groupBy("region", "shingle").count()
+    pivots = counts.join(sizes, "region").where(2 * F.col("count") > F.col("members")).groupBy("region").agg(
+        F.collect_list("shingle").alias("pivot"))
+    return rows.join(pivots, "region", "left").select("region", "node", "shingles", "pivot").mapInArrow(
+        compare, "region bigint, node bigint, slack bigint, keys array<bigint>")
 
 
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, most: int = REGION_SHINGLES) -> DataFrame:
     """Links (src, dst) that connect all linked sets which meet in a region (region, node)."""
     found = []
     while True:
-        sizes = stage(members.join(sets.select("node", "n"), "node").groupBy("region").agg(F.sum("n").alias("size")))
-        small = members.join(sizes.where(F.col("size") <= REGION_SHINGLES), "region", "left_semi")
+        sizes = stage(members.join(sets.select("node", "n"), "node").groupBy("region").agg(
+            F.sum("n").alias("size"), F.count("*").alias("members")))
+        small = members.join(sizes.where(F.col("size") <= most), "region", "left_semi")
         found.append(small.join(sets, "node").select("region", "node", "shingles").groupBy("region").applyInPandas(
             lambda rows: _region_links(rows), "src bigint, dst bigint"))
-        large = sizes.where(F.col("size") > REGION_SHINGLES)
+        large = sizes.where((F.col("size") > most) & (F.col("members") > 1))
         if large.isEmpty():
             break
-        compared = stage(_split(members.join(large, "region", "left_semi"), sets))
-        found.append(compared.where("linked").select(F.col("node").alias("src"), F.col("pivot").alias("dst")))
-        spread = compared.select("node", "linked", F.explode("keys").alias("region"))
-        open_regions = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.min("linked").alias("all")).where("a != b and not all")
-        members = stage(spread.join(open_regions, "region", "left_semi").select("region", "node").distinct())
+        seen = stage(_split(members.join(large, "region", "left_semi"), sets, large))
+        closest = seen.groupBy("region").agg(F.min(F.struct("slack", "node")).alias("c"))
+        found.append(seen.join(closest, "region").where(F.col("slack") + F.col("c.slack") <= 0).select(
+            F.col("node").alias("src"), F.col("c.node").alias("dst")))
+        spread = seen.select("node", F.explode("keys").alias("region"))
+        shared = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
+        members = stage(spread.join(shared, "region", "left_semi").select("region", "node").distinct())
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
