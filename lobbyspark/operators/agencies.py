@@ -145,7 +145,7 @@ def company_agency_similarity(filings: DataFrame, k: int = 3) -> DataFrame:
     names = F.array(*[F.lit(n) for n in first_names]) if first_names else F.array().cast("array<string>")
     fillers = companies.select(F.col("company").alias("a"), F.explode(names).alias("b")).where(
         F.col("a") != F.col("b")).select("a", "b", F.lit(0.0).alias("similarity"))
-    cand = sims.unionByName(fillers).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    cand = sims.unionByName(fillers.join(sims, ["a", "b"], "left_anti"))
 
     w = Window.partitionBy("a").orderBy(F.col("similarity").desc(), F.col("b").asc())
     ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

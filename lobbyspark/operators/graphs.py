@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from lobbyspark.session import checkpoint_dir, stage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Component label of every node: the smallest node id in its component.
 
     ``edges`` has columns ``src`` and ``dst``; ``nodes`` (column ``node``)
@@ -29,14 +28,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = stage(both)
     all_nodes = both.select(F.col("a").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().select("node", F.col("node").alias("label"))
-    both = stage(both)
     labels = stage(labels)
 
-    for _ in range(max_rounds):
+    while True:
         # Hook: smallest label among the node and its neighbours.
         nbr = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy(
             "a").agg(F.min("nl").alias("m"))

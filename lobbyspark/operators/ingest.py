@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType
 from lobbyspark import params
 from lobbyspark.functions import parse_decimal, parse_year, trim_ws
 from lobbyspark.functions import round_half_even as rnd
-from lobbyspark.sources.pages import PAGE_AMOUNTS, PAGE_OUTLINE, entity_name, with_parsed_body
+from lobbyspark.sources.pages import FILING_AMOUNTS, FILING_OUTLINE, entity_name, with_parsed_body
 
 SPEND_TYPE = DecimalType(18, 2)
 INGEST_ORDER = ("crawl_id", "alias_rank", "request_year", "page_no", "fetch_id", "position")
@@ -60,9 +60,9 @@ def _amount(c):
 
 
 def resolved_spend(income, expenses):
-    """Income when above 0, else expenses; never their sum.  Null when either amount is unreadable."""
+    """Income when above 0, else expenses; never their sum.  Null when either is unreadable or the result too large."""
     return F.when(income.isNull() | expenses.isNull(), F.lit(None)).when(
-        income > 0, income).otherwise(expenses).cast(SPEND_TYPE)
+        income > 0, income).otherwise(expenses).try_cast(SPEND_TYPE)
 
 
 def readable_results(pages: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def resolve_results(results: DataFrame) -> DataFrame:
         "year", parse_year("f.filing_year"))
     filing_reason = (
         F.when(F.col("f").isNull(), F.lit(None))
-        .when(F.col("_income").isNull() | F.col("_expenses").isNull(), F.lit("bad_amount"))
+        .when(F.col("spend").isNull(), F.lit("bad_amount"))
         .when(F.col("f.client").isNull(), F.lit("null_client"))
         .when(F.col("year").isNull(), F.lit("bad_year"))
     )
@@ -180,7 +180,7 @@ def quarantine(pages: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def resolve_spend(pages: DataFrame) -> DataFrame:
     """Spend of every result of a readable status-200 page, before any filtering (null if unreadable)."""
-    results = readable_results(with_parsed_body(pages, schema=PAGE_AMOUNTS))
+    results = readable_results(with_parsed_body(pages, filing=FILING_AMOUNTS))
     spend = resolved_spend(_amount("f.income"), _amount("f.expenses"))
     return results.select("fetch_id", F.col("position").cast("int").alias("position"),
                           F.col("f.filing_uuid").alias("filing_uuid"), spend.alias("spend"))
@@ -205,7 +205,7 @@ def ingest_tally(flat: DataFrame) -> DataFrame:
 
 def unmatched_client_names(pages: DataFrame) -> DataFrame:
     """Returned client names that differ from the searched name, counted per pair."""
-    results = readable_results(with_parsed_body(pages, schema=PAGE_OUTLINE))
+    results = readable_results(with_parsed_body(pages, filing=FILING_OUTLINE))
     name = F.col("f.client.name")
     r = results.where(name.isNotNull() & (name != F.col("request_alias"))).select(
         "request_alias", name.alias("client_name"))
@@ -216,7 +216,7 @@ def unmatched_client_names(pages: DataFrame) -> DataFrame:
 
 def fetch_status_summary(pages: DataFrame) -> DataFrame:
     """Per crawl and status: responses, unreadable bodies, bodies without results and result count."""
-    p = with_parsed_body(pages, schema=PAGE_OUTLINE)
+    p = with_parsed_body(pages, filing=FILING_OUTLINE)
     return p.groupBy("crawl_id", "http_status").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(~F.col("json_ok"), F.lit(1))).alias("bad_json"),
@@ -241,7 +241,7 @@ def restart_fetch_plan(pages: DataFrame) -> DataFrame:
     A chain (crawl, alias, year) is complete when pages 1..n are all landed
     readable with results and page n has no next link.
     """
-    p = with_parsed_body(pages, schema=PAGE_OUTLINE)
+    p = with_parsed_body(pages, filing=FILING_OUTLINE)
     chain = ["crawl_id", "request_alias", "request_year"]
     landed = (F.col("http_status") == 200) & F.col("has_results")
     # One row per (chain, page number) seen; the window then spans one chain's pages.

@@ -126,7 +126,11 @@ def evaluate_topic_model(filings: DataFrame, seed: int = 11, test_share: float =
 
 def topic_text_classifier(filings: DataFrame, codes: Sequence[str] = params.TOPIC_CODES) -> DataFrame:
     """Topic flag predicted from text for filings that carry no issue codes, with its probability."""
-    model = fit_topic_model(topic_training_rows(filings, codes))
+    rows = topic_training_rows(filings, codes)
+    if rows.isEmpty():
+        return filings.sparkSession.createDataFrame(
+            [], "filing_uuid string, company string, topic_probability double, predicted_flag boolean")
+    model = fit_topic_model(rows)
     target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", _text())
     pred = model.transform(target)
     return pred.select(
@@ -163,7 +167,11 @@ def _ranked_codes(labels: list[str], model: PipelineModel, docs: DataFrame, k: i
 
 def issue_code_classifier(filings: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most likely issue codes from text, for filings that carry no codes."""
-    labels, model = fit_code_model(code_training_rows(filings))
+    rows = code_training_rows(filings)
+    if rows.isEmpty():
+        return filings.sparkSession.createDataFrame(
+            [], "filing_uuid string, company string, predicted_codes array<string>")
+    labels, model = fit_code_model(rows)
     target = filings.where(_text_ok() & ~has_codes()).select("filing_uuid", "company", _text())
     ranked = _ranked_codes(labels, model, target, k)
     return target.select("filing_uuid", "company").join(ranked, "filing_uuid")

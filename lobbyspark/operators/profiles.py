@@ -8,6 +8,8 @@ per-company loop and nothing collected to the driver.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -82,38 +84,35 @@ def brief_header(filings: DataFrame, split_year: int = params.SPLIT_YEAR) -> Dat
     )
 
 
-# Prompt template for a strategic brief of one company; fields are filled per row.
-BRIEF_TEMPLATE_LINES = (
-    "Write a three-sentence strategic brief on the lobbying of %s.",
-    "Cover its main policy priority, what its spending trend since %d suggests, and what it means "
-    "for firms that partner with or compete against it.",
-    "Sector: %s",
-    "Total lobbying spend over the period: $%sM",
-    "Spending growth since %d: %s",
-    "Urgency signal: %s",
-    "Agencies lobbied most: %s",
-    "Topic-related filings: %s ($%sM)",
-    "Sample issue text: %s",
-)
+# A reader must be able to trace each sentence of a briefing to a figure, so the
+# figures come first, each under a key, and the task refers to the keys.
+BRIEF_TEMPLATE = """\
+company={company}; sector={sector}; signal={signal}
+spend_musd={total_spend_m}; growth_pct={growth_pct}; growth_from={split_year}
+bodies={top_agencies}
+topic_filings={topic_filings}; topic_spend_musd={topic_spend_m}
+excerpt={sample_issue}
+
+Draft a memo for someone who meets this company next week. Cite the key behind every claim, \
+and list the keys marked n/a as open questions."""
 
 
 def _num_text(c, fmt: str, missing: str = "n/a"):
     return F.when(c.isNull(), F.lit(missing)).otherwise(F.format_string(fmt, c))
 
 
-def brief_prompts(profiles: DataFrame, split_year: int = params.SPLIT_YEAR) -> DataFrame:
-    """One prompt text per profile, built with ``format_string`` (nulls shown as 'n/a')."""
-    growth = F.when(F.col("growth_pct").isNull(), F.lit("n/a")).otherwise(
-        F.concat(F.format_string("%+.1f", F.col("growth_pct")), F.lit("%")))
-    args = [
-        F.col("company"), F.lit(split_year), F.coalesce(F.col("sector"), F.lit("n/a")),
-        _num_text(F.col("total_spend_m"), "%.1f"), F.lit(split_year), growth,
-        F.coalesce(F.col("signal"), F.lit("n/a")), F.coalesce(F.col("top_agencies"), F.lit("n/a")),
-        _num_text(F.col("topic_filings"), "%d"), _num_text(F.col("topic_spend_m"), "%.2f"),
-        F.coalesce(F.col("sample_issue"), F.lit("")),
-    ]
-    template = "\n".join(BRIEF_TEMPLATE_LINES)
-    return profiles.select("company", F.format_string(template, *args).alias("prompt"))
+def brief_prompts(profiles: DataFrame, split_year: int = params.SPLIT_YEAR,
+                  template: str = BRIEF_TEMPLATE) -> DataFrame:
+    """One prompt text per profile: ``template`` with each ``{field}`` filled in, nulls as 'n/a'."""
+    formats = {"total_spend_m": "%.1f", "growth_pct": "%+.1f", "topic_filings": "%d", "topic_spend_m": "%.2f"}
+    fields = {name: _num_text(F.col(name), fmt) for name, fmt in formats.items()}
+    fields |= {name: F.coalesce(F.col(name), F.lit("n/a"))
+               for name in ("company", "sector", "signal", "top_agencies", "sample_issue")}
+    fields["split_year"] = F.lit(str(split_year))
+    # Split at the placeholders, so that braces inside a value stay as they are.
+    parts = re.split(r"\{(\w+)\}", template)
+    filled = F.concat(*(fields[part] if i % 2 else F.lit(part) for i, part in enumerate(parts)))
+    return profiles.select("company", filled.alias("prompt"))
 
 
 def first_seen_company(filings: DataFrame) -> DataFrame:

@@ -289,7 +289,7 @@ def spend_outliers(filings: DataFrame, min_filings: int = 10, sigmas: float = 3.
         F.count(F.lit(1)).alias("_n"),
         F.sum("_dec").alias("_sum"),
         F.stddev_pop("spend").alias("_sd"),
-    ).where(F.col("_n") >= min_filings).select(
+    ).where((F.col("_n") >= min_filings) & (F.col("_sd") > 0)).select(
         F.col("company").alias("_company"), (_dbl("_sum") / F.col("_n")).alias("_mean"), "_sd")
     j = f.join(stats, f["company"] == stats["_company"])
     out = j.where(F.col("spend") > F.col("_mean") + F.lit(sigmas) * F.col("_sd"))

@@ -97,9 +97,11 @@ def sector_topic_rollup(filings: DataFrame, codes: Sequence[str] = params.TOPIC_
     """Code-flagged spend in millions per sector and overall, as one rollup."""
     known = filings.where(F.col("company").isNotNull() & F.col("sector").isNotNull()
                           & code_flag("issue_codes", codes))
-    r = known.rollup("sector").agg(F.sum("spend").alias("_usd"), F.grouping("sector").alias("_g"))
-    return r.select("sector", (F.col("_g") == 1).alias("is_total"),
-                    rnd(_dbl("_usd") / MILLION, 1).alias("spend_m"))
+    per = known.groupBy("sector").agg(F.sum("spend").alias("_usd")).withColumn("is_total", F.lit(False))
+    # Summed from the sectors; a total over nothing is a row as well.
+    total = per.agg(F.coalesce(F.sum("_usd"), F.lit(0)).alias("_usd")).select(
+        F.lit(None).cast("string").alias("sector"), "_usd", F.lit(True).alias("is_total"))
+    return per.unionByName(total).select("sector", "is_total", rnd(_dbl("_usd") / MILLION, 1).alias("spend_m"))
 
 
 def keyword_hits_by_term(filings: DataFrame,

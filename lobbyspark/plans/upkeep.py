@@ -71,7 +71,7 @@ def _bucket(col: str = "filing_uuid"):
 def create_filings_table(pages: DataFrame, aliases: DataFrame, table_dir: str) -> None:
     """Write the ingest of ``pages`` as a filings table, bucketed by filing id, with ingest-order keys."""
     winners = first_in_ingest_order(flatten_pages(pages, aliases)).select(*INGEST_ORDER, *FILING_COLUMNS)
-    bucketed = winners.withColumn("bucket", _bucket()).repartition("bucket")
+    bucketed = winners.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
     bucketed.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
 
@@ -87,12 +87,12 @@ def merge_pages(spark: SparkSession, pages: DataFrame, aliases: DataFrame, table
     """
     new = first_in_ingest_order(flatten_pages(pages, aliases)).select(*INGEST_ORDER, *FILING_COLUMNS)
     new = new.withColumn("bucket", _bucket())
-    current = spark.read.parquet(table_dir)
+    current = spark.read.schema(new.schema).parquet(table_dir)
     touched = new.select("bucket").distinct()
     affected = current.join(touched, "bucket", "left_semi")
     merged = first_in_ingest_order(affected.unionByName(new))
     staged = scratch_dir(spark, "filings-merge")
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(staged)
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
     spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
 

@@ -1,11 +1,10 @@
 """Landed filing pages: declared JSON schema and parsing.
 
 Each row of ``filing_pages`` is one HTTP response of the paged filings search.
-The body is parsed once with ``from_json`` against a declared schema (never
-inferred), keeping a corrupt-record column so unreadable bodies are told
-apart from readable bodies that lack a ``results`` list.  Scalars that arrive
-either as JSON numbers or as text (years, amounts) are declared as strings,
-which keeps their exact text for lenient parsing later.
+A page is read first as a list of raw filings, then each filing by itself against
+a declared schema, never an inferred one.  Scalars that arrive either as JSON
+numbers or as text (years, amounts) are declared as strings, which keeps their
+exact text for lenient parsing later.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_body"
-
 NAMED = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -41,80 +38,43 @@ FILING = T.StructType([
     T.StructField("lobbying_activities", T.ArrayType(ACTIVITY)),
 ])
 
-PAGE_BODY = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("next", T.StringType()),
-    T.StructField("previous", T.StringType()),
-    T.StructField("results", T.ArrayType(FILING)),
-    T.StructField(CORRUPT, T.StringType()),
-])
-
-# Just enough of a page for audits of the crawl itself: whether it parses, its
-# next link, and per result the filing id and the returned client name.
-# Parsing this outline skips the nested activities, the costly part.
-PAGE_OUTLINE = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("next", T.StringType()),
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("filing_uuid", T.StringType()),
-        T.StructField("client", NAMED),
-    ]))),
-    T.StructField(CORRUPT, T.StringType()),
+# Just enough of a filing for audits of the crawl itself: its id and the returned
+# client name.  Reading this outline skips the nested activities, the costly part.
+FILING_OUTLINE = T.StructType([
+    T.StructField("filing_uuid", T.StringType()),
+    T.StructField("client", NAMED),
 ])
 
-# Per result only the id and the two amounts, for spend resolution.
-PAGE_AMOUNTS = T.StructType([
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("filing_uuid", T.StringType()),
-        T.StructField("income", T.StringType()),
-        T.StructField("expenses", T.StringType()),
-    ]))),
-    T.StructField(CORRUPT, T.StringType()),
+# Only the id and the two amounts, for spend resolution.
+FILING_AMOUNTS = T.StructType([
+    T.StructField("filing_uuid", T.StringType()),
+    T.StructField("income", T.StringType()),
+    T.StructField("expenses", T.StringType()),
 ])
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
-def parse_body(body: Column, schema: T.StructType = PAGE_BODY) -> Column:
-    """The body as a struct of ``schema``; ``_corrupt_body`` is set when it is not valid JSON."""
-    return F.from_json(body, schema, JSON_OPTIONS)
-
-
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give JSON parsing every core when the scan yields fewer partitions than the cluster has.
-
-    A large landed table already splits into many more partitions than
-    cores, and then nothing is moved; a small one (a few big row groups)
-    would otherwise parse on a few cores.  Streams are left as they come.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def with_parsed_body(pages: DataFrame, body_col: str = "body", schema: T.StructType = PAGE_BODY) -> DataFrame:
-    """Add ``page`` (parsed body), ``json_ok`` and ``has_results`` to landed pages."""
-    parsed = spread_for_parsing(pages).withColumn("page", parse_body(F.col(body_col), schema))
-    return parsed.withColumn(
-        "json_ok", F.col(body_col).isNotNull() & F.col(f"page.{CORRUPT}").isNull()
-    ).withColumn(
-        "has_results", F.col("json_ok") & F.col("page.results").isNotNull()
-    )
+# Filings stay raw text here, so that an odd field in one spoils no other.
+PAGE = "array<struct<next:string,results:array<string>>>"
 
 
-def page_results(pages: DataFrame) -> DataFrame:
-    """One row per result of a readable status-200 page with a results list.
+def with_parsed_body(pages: DataFrame, body_col: str = "body", filing: T.StructType = FILING) -> DataFrame:
+    """Add ``page`` (next link and results, read as ``filing``), ``json_ok`` and ``has_results``.
 
-    Carries the page's landing columns and the 0-based ``position`` within
-    ``results``.  Expects ``with_parsed_body`` output.
+    The body is read as the only element of a list, which makes text behind a
+    complete page invalid, too.  A body without a list of results is parsed once
+    more, to tell invalid JSON from other valid JSON.
     """
-    good = pages.where((F.col("http_status") == 200) & F.col("has_results"))
-    return good.select(
-        *[c for c in pages.columns if c not in ("page", "body", "json_ok", "has_results")],
-        F.posexplode("page.results").alias("position", "f"),
+    listed = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+    read = pages.withColumn("_read", F.from_json(listed, PAGE))
+    one = F.when(F.size("_read") == 1, F.col("_read")[0])
+    any_json = F.try_parse_json(listed)
+    valid = F.try_variant_get(any_json, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        any_json, "$[1]", "variant").isNull()
+    results = F.transform(one["results"], lambda r: F.from_json(r, filing))
+    return (
+        read.withColumn("has_results", one["results"].isNotNull())
+        .withColumn("json_ok", F.when(F.col("has_results"), F.lit(True)).otherwise(F.coalesce(valid, F.lit(False))))
+        .withColumn("page", F.struct(one["next"].alias("next"), results.alias("results")))
+        .drop("_read")
     )
 
 

@@ -148,12 +148,3 @@ def test_stream_with_only_rejected_pages_leaves_empty_tables(spark):
                             keep_annual=True).awaitTermination()
     assert st.read_filings(spark, os.path.join(run, "t")).count() == 0
     assert st.read_annual(spark, os.path.join(run, "t")).count() == 0
-
-
-def test_parsing_is_spread_only_when_the_scan_is_narrow(spark):
-    from lobbyspark.sources.pages import spread_for_parsing
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(10).coalesce(1)
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
-    assert spread_for_parsing(wide).rdd.getNumPartitions() == cores * 2
