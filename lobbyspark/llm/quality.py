@@ -1,8 +1,8 @@
 """Quality rules: text counts, and the divergence of a text from its language's usual make-up.
 
 A reference holds, for each language, how often its common words and each class
-of characters occur over all documents.  A document is rejected when both its
-histograms lie far from those of every language, by Jensen-Shannon distance.
+of characters occur over all documents.  A document is rejected when either
+histogram lies far from those of every language, by Jensen-Shannon distance.
 """
 
 from __future__ import annotations
@@ -42,9 +42,10 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 #: Shorter texts have too few words and characters for a stable histogram.
-MIN_DIVERGENCE_WORDS = 50
+MIN_DIVERGENCE_WORDS = 80
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.65
+#: Of the word distance that a text without any common word has, the share that rejects.
+MAX_WORD_SHARE = 0.98
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -152,6 +153,9 @@ def quality_report(docs: DataFrame) -> DataFrame:
     text is judged by the base rules alone.  A null text counts as empty.
     """
     references = language_references(docs)
+    bare = np.zeros((1, len(ALL_WORDS) + 1))
+    bare[0, -1] = 1
+    most = MAX_WORD_SHARE * min((float(distance(bare, ref[CLASSES:])[0]) for ref in references.values()), default=1.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +185,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     measured = slim.mapInArrow(measure, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in COLUMNS)
                                + ", class_distance double, word_distance double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    usual = F.coalesce((F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE),
+    usual = F.coalesce((F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") < most),
                        F.lit(True))
     return measured.select("doc_id", *COLUMNS, failed.alias("base_failed"), "class_distance", "word_distance",
                            (~failed & usual).alias("kept"))
