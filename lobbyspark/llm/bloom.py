@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lobbyspark.llm.bytesets import mix, text_pieces
+from lobbyspark.llm.bytesets import PIECE_BYTES, mix, text_pieces
 
 BITS_PER_HASH = 12
 PROBES = 4
@@ -45,7 +45,8 @@ class BitSet:
         return np.all(self.data[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8) & 1, axis=1)
 
 
-def repeat_filter(texts: DataFrame, expected: int, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> BitSet:
+def repeat_filter(texts: DataFrame, expected: int, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                  piece_bytes: int = PIECE_BYTES) -> BitSet:
     """A filter that knows every hash found twice in ``texts``, and by chance a few more.
 
     ``hashes_of`` gives the hashes of a piece of text from its bytes and row
@@ -64,7 +65,7 @@ def repeat_filter(texts: DataFrame, expected: int, hashes_of: Callable[[np.ndarr
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = BitSet(bits), BitSet(bits)
         for batch in batches:
-            for _, raw, offsets in text_pieces(batch):
+            for _, raw, offsets in text_pieces(batch, piece_bytes=piece_bytes):
                 found, counts = np.unique(hashes_of(raw, offsets), return_counts=True)
                 twice.add(found[(counts > 1) | once.has(found)])
                 once.add(found)

@@ -25,8 +25,10 @@ LENGTH = 100
 ANCHOR = 32
 REACH = LENGTH - ANCHOR  # a window starts so far before its anchor at most
 DENSITY = 35
+#: Text hashed at once; the arrays then fit a core's cache.
+PIECE_BYTES = 1 << 17
 #: Context bytes sorted at once.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 #: Contexts of one anchor that are sorted together at most; more are compared window by window.
 HOT_CONTEXTS = 10_000
 CONTEXT = "doc struct<unnamed:boolean,id:bigint,text:bigint>, anchor bigint, context bigint, at bigint"
@@ -91,11 +93,11 @@ def suspect_anchors(texts: DataFrame) -> DataFrame:
     """Anchors that occur twice, with a hash of their context: doc, anchor, context, at."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     known = texts.sparkSession.sparkContext.broadcast(
-        repeat_filter(texts, size // DENSITY + 1, lambda raw, offsets: anchors(raw, offsets)[1]))
+        repeat_filter(texts, size // DENSITY + 1, lambda raw, offsets: anchors(raw, offsets)[1], PIECE_BYTES))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in text_pieces(batch):
+            for rows, raw, offsets in text_pieces(batch, piece_bytes=PIECE_BYTES):
                 at, hashes, row = anchors(raw, offsets)
                 keep = known.value.has(hashes)
                 at, hashes, row = at[keep], hashes[keep], row[keep]
@@ -114,16 +116,8 @@ def hash_bytes(data: bytes, left: int) -> int:
     return xxh3_64_intdigest(data, left) >> 1
 
 
-def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge strings of ``length`` bytes at sorted starts into maximal ranges."""
-    if not len(starts):
-        return starts, starts
-    cut = np.flatnonzero(np.diff(starts) > length)
-    return starts[np.concatenate([[0], cut + 1])], starts[np.concatenate([cut, [len(starts) - 1]])] + length
-
-
-def repeated_spans(docs: np.ndarray, begins: np.ndarray, contexts: list[bytes]) -> Iterator[tuple[int, int, int]]:
-    """Ranges (position in ``docs``, start, end) made of strings that another context holds earlier.
+def repeated_spans(docs: np.ndarray, begins: np.ndarray, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges (positions in ``docs``, starts, ends) made of strings that another context holds earlier.
 
     ``docs`` ranks the documents, ``begins`` says where in them the contexts begin.
     """
@@ -132,12 +126,12 @@ def repeated_spans(docs: np.ndarray, begins: np.ndarray, contexts: list[bytes])
     raw = np.frombuffer(b"".join(contexts) + b"\xff" * LENGTH, np.uint8)
     first = np.cumsum(sizes) - sizes
     order = suffix_order(raw, LENGTH + 4)
-    owner = np.searchsorted(first, order, "right") - 1
+    owner = np.repeat(np.arange(len(sizes)), sizes + np.where(np.arange(len(sizes)) == len(sizes) - 1, LENGTH, 0))[order]
     # Strings that leave their context do not count, and cannot part those that stay.
     whole = order + LENGTH <= first[owner] + sizes[owner]
-    same = common_with_previous(raw, order, LENGTH)
-    group = np.cumsum(~same)[whole]
-    order, owner = order[whole], owner[whole]
+    group = np.cumsum(~common_with_previous(raw, order, LENGTH))
+    shared = whole & (np.bincount(group[whole], minlength=group[-1] + 1)[group] > 1)
+    order, owner, group = order[shared], owner[shared], group[shared]
     place = begins[owner] + order - first[owner]
     rank = np.lexsort((place, docs[owner], group))
     group, owner, place = group[rank], owner[rank], place[rank]
@@ -146,9 +140,12 @@ def repeated_spans(docs: np.ndarray, begins: np.ndarray, contexts: list[bytes])
     lead = np.flatnonzero(head)[np.cumsum(head) - 1]
     later = np.flatnonzero((docs[owner] != docs[owner[lead]]) | (place != place[lead]))
     later = later[np.lexsort((place[later], owner[later]))]
-    for i in (np.split(later, np.flatnonzero(np.diff(owner[later])) + 1) if len(later) else []):
-        for a, b in zip(*_runs(place[i], LENGTH)):
-            yield int(owner[i[0]]), int(a), int(b)
+    owner, place = owner[later], place[later]
+    # Strings of one context that touch make one range.
+    begin, end = np.ones(len(later), bool), np.ones(len(later), bool)
+    begin[1:] = (np.diff(place) > LENGTH) | (np.diff(owner) != 0)
+    end[:-1] = begin[1:]
+    return owner[begin], place[begin], place[end] + LENGTH
 
 
 def _sorted_spans(contexts: DataFrame) -> DataFrame:
@@ -160,10 +157,9 @@ def _sorted_spans(contexts: DataFrame) -> DataFrame:
         def spans() -> pa.RecordBatch:
             ranked = {key: i for i, key in enumerate(sorted({tuple(doc.values()) for doc, *_ in held}))}
             docs = np.array([ranked[tuple(doc.values())] for doc, *_ in held])
-            found = list(repeated_spans(docs, np.array([x[2] for x in held]), [x[3] for x in held]))
+            at, starts, ends = repeated_spans(docs, np.array([x[2] for x in held]), [x[3] for x in held])
             return pa.RecordBatch.from_arrays(
-                [pa.array([held[i][0] for i, _, _ in found], kind), pa.array([a for _, a, _ in found], pa.int64()),
-                 pa.array([b for _, _, b in found], pa.int64())], ["doc", "start", "end"])
+                [pa.array([held[i][0] for i in at.tolist()], kind), pa.array(starts), pa.array(ends)], ["doc", "start", "end"])
 
         kind = None
         for batch in batches:

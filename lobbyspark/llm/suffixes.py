@@ -8,6 +8,7 @@ places the longer one before it.
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -22,41 +23,15 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sort_directly(padded: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """Sort suffixes by their first ``depth`` bytes, eight at a time, looking again only at ties."""
-    def word(at: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(at), np.uint64)
-        for k in range(8):
-            out = out << np.uint64(8) | padded[np.minimum(at + k, len(padded) - 1)]
-        return out
-
-    order = np.argsort(keys := word(starts), kind="stable")
-    starts, keys = starts[order], keys[order]
-    same = np.zeros(len(starts) + 1, bool)
-    same[1:-1] = keys[1:] == keys[:-1]
-    for at in range(8, depth, 8):
-        tied = np.flatnonzero(same[:-1] | same[1:])
-        if not len(tied):
-            break
-        group = np.cumsum(~same[:-1])[tied]
-        keys = word(starts[tied] + at)
-        order = np.lexsort((keys, group))
-        starts[tied] = starts[tied][order]
-        keys, group = keys[order], group[order]
-        equal = np.zeros(len(tied), bool)
-        equal[1:] = (keys[1:] == keys[:-1]) & (group[1:] == group[:-1])
-        same[tied] = equal
-    return starts
-
-
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, in order of their first ``depth`` bytes at least."""
     n = len(text)
     if not n:
         return np.zeros(0, np.int64)
     direct = smaller_than_next(text)
-    padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)])
-    chosen = _sort_directly(padded, np.flatnonzero(direct), depth)
+    chosen = np.flatnonzero(direct)
+    heads_of = sliding_window_view(np.concatenate([text, np.zeros(depth, np.uint8)]), depth)[chosen]
+    chosen = chosen[np.argsort(heads_of.view(f"S{depth}").ravel(), kind="stable")]
     sizes = np.bincount(text, minlength=256)
     begins = np.concatenate([[0], np.cumsum(sizes)])
     n_direct = np.bincount(text[chosen], minlength=256)
@@ -90,12 +65,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_with_previous(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Whether each suffix in ``order`` shares its first ``length`` bytes with the one before it."""
+    """Whether each suffix in ``order`` shares its first ``length`` bytes, eight at least, with the one before it."""
     same = np.zeros(len(order), bool)
     alive = np.flatnonzero(np.maximum(order[1:], order[:-1]) + length <= len(text)) + 1
-    for k in range(length):
-        if not len(alive):
-            break
-        alive = alive[text[order[alive] + k] == text[order[alive - 1] + k]]
+    if len(alive):
+        eights = np.ascontiguousarray(sliding_window_view(text, 8)).view(np.uint64).ravel()
+        for k in (*range(0, length - 8, 8), length - 8):
+            alive = alive[eights[order[alive] + k] == eights[order[alive - 1] + k]]
     same[alive] = True
     return same
