@@ -14,7 +14,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A space inside a longer run of white space is no place to cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
 
 
 class Cache(dict):
@@ -35,9 +35,17 @@ class PieceEncoder:
     """Encodes whole texts to little-endian 32-bit ids, given ``encode_match`` for one match of the pattern."""
 
     def __init__(self, split: Callable[[str], list[str]], encode_match: Callable[[str], bytes]):
-        self.split = split
+        self.split, self.encode_match = split, encode_match
         self.matches = Cache(encode_match)
-        self.spaced = Cache(lambda piece: b"".join(map(self.matches.__getitem__, split(" " + piece))))
+        self.spaced = Cache(self._after_space)
+
+    def _after_space(self, piece: str) -> bytes:
+        """Encode a piece with the space before it; a word with its punctuation shares the entry of the word."""
+        whole = " " + piece
+        first, *rest = [whole] if piece.isascii() and piece.isalpha() else self.split(whole)
+        if not rest:
+            return self.encode_match(first)
+        return b"".join([self.spaced[first[1:]], *map(self.matches.__getitem__, rest)])
 
     def __call__(self, text: str) -> bytes:
         if INNER_SPACE.search(text):

@@ -29,6 +29,9 @@ BLOCK_IDS = 1 << 20
 SELECT_EVERY = 64
 MAGIC = b"EFTOKEN1"
 HEADER = struct.Struct("<8sIIQB")
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+#: How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 
 
 class EliasFano:
@@ -91,13 +94,11 @@ def unpack_block(data: bytes) -> tuple[EliasFano, np.ndarray]:
 
 @lru_cache(2)
 def _encoder(path: str) -> PieceEncoder:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
+    model = Tokenizer.from_file(path).model
 
     def encode(match: str) -> bytes:
-        return np.array(tokenizer.encode(match, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = [token.id for token in model.tokenize(match.encode().decode("latin-1").translate(BYTE_SYMBOLS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     return PieceEncoder(regex.compile(PATTERN).findall, encode)
 
