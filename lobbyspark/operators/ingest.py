@@ -168,6 +168,17 @@ def first_in_ingest_order(flat: DataFrame) -> DataFrame:
     return flat.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def export_rows(flat: DataFrame) -> DataFrame:
+    """Flattened filings in the shape of the flat export: all text, lists joined by ``|``.
+
+    Their place in ingest order stands in for ``line_no``.  It is a struct that
+    compares like a line number, so no sort has to number the rows.
+    """
+    texts = [F.col(c).cast("string").alias(c) for c in FILING_COLUMNS if c not in ("issue_codes", "agencies")]
+    return flat.select(*texts, *[F.array_join(c, "|").alias(c) for c in ("issue_codes", "agencies")],
+                       F.struct(*INGEST_ORDER).alias("line_no"))
+
+
 def ingest_pages(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """One clean, labelled row per filing id, in the ten filing columns."""
     return first_in_ingest_order(flatten_pages(pages, aliases)).select(*FILING_COLUMNS)

@@ -23,6 +23,8 @@ from lobbyspark.operators.spend import annual_totals, growth_rates, lobbying_int
 from lobbyspark.operators.topics import keyword_exposure
 
 MILLION = 1e6
+#: What a profile reads of the filings.  Its parts each read them, so callers stage these columns once.
+PROFILE_COLUMNS = ("company", "sector", "year", "spend", "specific_issues", "agencies", "line_no")
 
 
 def _dbl(c):

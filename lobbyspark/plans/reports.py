@@ -26,7 +26,7 @@ from lobbyspark.plans._sql import (
 )
 from lobbyspark.plans._sql import code_flag as code_flag_sql
 from lobbyspark.plans._sql import keyword_flag as keyword_flag_sql
-from lobbyspark.session import output_dir
+from lobbyspark.session import output_dir, stage
 from lobbyspark.sources.files import write_json_lines
 from lobbyspark.sources.tables import read_exports, read_sectors
 
@@ -541,9 +541,13 @@ FROM (SELECT filing_uuid, {_spend_class_sql()} AS class FROM filing_exports) GRO
 
 # ---------------------------------------------------------------- profiles and briefs
 
+def _profile_input(spark, data_dir):
+    return stage(loaded_filings(spark, data_dir).select(*pr.PROFILE_COLUMNS))
+
+
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per company, also written as JSON lines (nulls kept) and read back."""
-    profiles = pr.company_profiles(loaded_filings(spark, data_dir))
+    profiles = pr.company_profiles(_profile_input(spark, data_dir))
     path = output_dir(spark, "company_profiles")
     write_json_lines(profiles, path)
     return spark.read.schema(profiles.schema).json(path)
@@ -582,7 +586,7 @@ LEFT JOIN yoy l ON l.company = a.company AND l.year = m.y""", GROWTH_CTE, YOY_CT
 
 def brief_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A briefing prompt per company, rendered from its profile fields."""
-    return pr.brief_prompts(pr.company_profiles(loaded_filings(spark, data_dir)))
+    return pr.brief_prompts(pr.company_profiles(_profile_input(spark, data_dir)))
 
 
 def first_seen_company(spark: SparkSession, data_dir: str) -> DataFrame:
