@@ -6,8 +6,7 @@ their shingles meet in a region.  The region's pivot is the set of shingles that
 most of its members have, and each member is described by its differences from
 it.  Two members that link either are close enough to the pivot for the triangle
 inequality to say so, or share a difference.  So a region splits by differences
-into regions of half its size at most, until each fits one task.  Members
-near the border of the pivot's ball go to both sides.
+into regions of half its members at most, until each fits one task.
 """
 
 from __future__ import annotations
@@ -105,19 +104,13 @@ def view(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> View:
     """What splits a region that is too large for one task.
 
     Linked members that share a difference share one of their first few, one more
-    than the differences that a link allows.  Outside the pivot's ball a set's own
-    shingles take the place of its differences; in the border both are keys.
+    than the differences that a link allows.  Those that share none link to the
+    member closest to the pivot.  At most half of the members have any difference.
     """
     keys, owners = differences(flat, sizes, pivot)
     apart = np.bincount(owners, minlength=len(sizes))
-    reach = sizes // 9 + 1
-    radius = 3 * (len(pivot) // 9 + 1)
-    near = (apart <= radius + reach)[owners]
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    far = (apart > radius)[owner]
-    keys, owners = _first(keys[near], owners[near], reach)
-    own, of = _first(flat[far], owner[far], reach)
-    return View(LINK * apart - sizes, np.concatenate([keys, mix(own)]), np.concatenate([owners, of]))
+    keys, owners = _first(keys, owners, sizes // 9 + 1)
+    return View(LINK * apart - sizes, keys, owners)
 
 
 def _first(keys: np.ndarray, owners: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -260,8 +253,11 @@ def _links(members: DataFrame, sets: DataFrame, most: int = REGION_SHINGLES) ->
         found.append(seen.join(closest, "region").where(F.col("slack") + F.col("c.slack") <= 0).select(
             F.col("node").alias("src"), F.col("c.node").alias("dst")))
         spread = seen.select("node", F.explode("keys").alias("region"))
-        shared = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-        members = stage(spread.join(shared, "region", "left_semi").select("region", "node").distinct())
+        shared = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"),
+                                              F.bit_xor(F.xxhash64("node")).alias("all")).where("a != b")
+        # Members of one template share many differences; regions of the same members count once.
+        different = shared.groupBy("a", "b", "members", "all").agg(F.min("region").alias("region"))
+        members = stage(spread.join(different, "region", "left_semi").select("region", "node").distinct())
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
