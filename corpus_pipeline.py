@@ -25,8 +25,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return jaccard.drop_near_duplicates(docs)
+    """Keep one document of each group whose runs of five words are the same to 80%."""
+    return jaccard.drop_near_duplicates(docs, jaccard.Likeness(shingle_words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ into regions of half its members at most, until each fits one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,21 +26,47 @@ from lobbyspark.llm.decontamination import broadcast_if_small
 from lobbyspark.operators.graphs import connected_components
 from lobbyspark.session import scratch_dir, stage
 
-SHINGLE_WORDS = 3
-# 100 * intersection >= 90 * union holds exactly when the sets differ in no more
-# than a nineteenth of their summed sizes.
-LINK = 19
-#: Upper set sizes of the classes that share a number of slices.
-CLASS_SIZES = np.unique((9 * 1.25 ** np.arange(90)).astype(np.int64))
 #: Shingles in a region that one task compares; larger regions are split first.
 REGION_SHINGLES = 4_000_000
 
 
-def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+class Likeness(NamedTuple):
+    """When two texts link: of all their different shingles, both have so many percent.
+
+    That holds exactly when ``far`` times the shingles in which they differ is no
+    more than ``near`` times their summed sizes.
+    """
+
+    shingle_words: int = 3
+    percent: int = 90
+
+    @property
+    def near(self) -> int:
+        return 100 - self.percent
+
+    @property
+    def far(self) -> int:
+        return 100 + self.percent
+
+    def reach(self, sizes: np.ndarray) -> np.ndarray:
+        """One more than the differences that sets of these sizes can have from any linked set."""
+        return sizes * self.near // self.percent + 1
+
+
+@lru_cache
+def class_sizes(percent: int) -> np.ndarray:
+    """Upper set sizes of the classes that share a number of slices; linked sets are at most one class apart."""
+    sizes = [9]
+    while sizes[-1] < 1 << 40:
+        sizes.append(max(sizes[-1] * 5 // 4, sizes[-1] * 10_000 // percent ** 2))
+    return np.array(sizes)
+
+
+def shingle_sets(raw: np.ndarray, offsets: np.ndarray, shingle_words: int) -> list[np.ndarray]:
     """Per row the sorted distinct shingle hashes; fewer words make one shingle, none make none."""
     found = words(raw, offsets)
     runs = (found.hashes[a:b] for a, b in zip(found.rows, found.rows[1:]))
-    return [np.unique(grams(run, min(SHINGLE_WORDS, len(run)))) if len(run) else run for run in runs]
+    return [np.unique(grams(run, min(shingle_words, len(run)))) if len(run) else run for run in runs]
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -48,35 +75,42 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(total ^ mix(np.array([len(shingles)], np.uint64))).view(np.int64)[0])
 
 
-def slice_keys(shingles: np.ndarray) -> np.ndarray:
+def slice_keys(shingles: np.ndarray, alike: Likeness) -> np.ndarray:
     """Keys of slices of the shingle space, one of which any linked set has in common.
 
     With more slices than two linked sets can have differences, one slice is the
-    same in both.  A set near the top of its size class has keys in the next, too.
+    same in both.  The first such slice in an order common to all sets comes after
+    no more slices than there are differences, so a set needs only its first few.
+    A set near the top of its size class has keys in the next, too.
     """
     n = len(shingles)
-    home = int(np.searchsorted(CLASS_SIZES, n))
-    classes = [home] if 10 * n <= 9 * CLASS_SIZES[home] else [home, home + 1]
+    limits = class_sizes(alike.percent)
+    home = int(np.searchsorted(limits, n))
+    classes = [home] if 100 * n <= alike.percent * limits[home] else [home, home + 1]
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
     keys = []
     for k in classes:
-        most = int(2 * CLASS_SIZES[k] // LINK)
-        count = most + 2
+        limit = int(limits[k])
+        most = 2 * limit * alike.near // alike.far
+        # Small slices are often empty; some more make up for those.
+        count = most + 2 + 2 * most * alike.near // alike.far
         edges = (np.arange(1, count, dtype=np.float64) * (2.0 ** 64 / count)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
-        full = ends[1:] > ends[:-1]
         sums = total[ends[1:]] - total[ends[:-1]]
         names = mix(np.uint64(k << 32) + np.arange(count, dtype=np.uint64))
-        # Common empty slices are needed only by sets with too few others.
-        keys.append(mix(sums + names)[full if full.sum() > most else slice(None)])
+        found = mix(sums + names)
+        # Empty slices are common to many sets, so they come last.
+        order = np.lexsort((found, ends[1:] == ends[:-1]))
+        largest = min(limit, 100 * n // alike.percent)
+        keys.append(found[order[:(n + largest) * alike.near // alike.far + 1]])
     return np.concatenate(keys)
 
 
 class View(NamedTuple):
     """A region seen from its pivot."""
 
-    #: 19 times the differences from the pivot, less the set size.  Two members
-    #: whose slacks sum to 0 or less link, by the triangle inequality.
+    #: ``far`` times the differences from the pivot, less ``near`` times the set size.
+    #: Two members whose slacks sum to 0 or less link, by the triangle inequality.
     slack: np.ndarray
     #: Keys of smaller regions, and which member each belongs to.
     keys: np.ndarray
@@ -100,7 +134,7 @@ def differences(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> tuple
     return np.concatenate([flat[~common], pivot[missing]]), np.concatenate([owner[~common], whose])
 
 
-def view(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> View:
+def view(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray, alike: Likeness = Likeness()) -> View:
     """What splits a region that is too large for one task.
 
     Linked members that share a difference share one of their first few, one more
@@ -109,8 +143,8 @@ def view(flat: np.ndarray, sizes: np.ndarray, pivot: np.ndarray) -> View:
     """
     keys, owners = differences(flat, sizes, pivot)
     apart = np.bincount(owners, minlength=len(sizes))
-    keys, owners = _first(keys, owners, sizes // 9 + 1)
-    return View(LINK * apart - sizes, keys, owners)
+    keys, owners = _first(keys, owners, alike.reach(sizes))
+    return View(alike.far * apart - alike.near * sizes, keys, owners)
 
 
 def _first(keys: np.ndarray, owners: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +155,7 @@ def _first(keys: np.ndarray, owners: np.ndarray, reach: np.ndarray) -> tuple[np.
     return keys[rank < reach[owners]], owners[rank < reach[owners]]
 
 
-def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def region_links(sets: list[np.ndarray], alike: Likeness = Likeness()) -> list[tuple[int, int]]:
     """Connect linked sets of a region: pairs of a position and the smallest one that links reach from it.
 
     Members that the triangle inequality links to the one closest to the pivot are
@@ -140,7 +174,7 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     flat = np.concatenate(sets)
     keys, owners = differences(flat, sizes, majority(flat, len(sets)))
     apart = np.bincount(owners, minlength=len(sets))
-    slack = LINK * apart - sizes
+    slack = alike.far * apart - alike.near * sizes
     closest = int(np.argmin(slack))
     core = slack + slack[closest] <= 0
     core[closest] = True
@@ -157,20 +191,20 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             n = counts[mine]
             places = np.arange(int(n.sum())) + np.repeat(begins[mine] - np.cumsum(n) + n, n)
             shared = np.bincount(holders[places], minlength=len(sets))
-            found = np.flatnonzero(slack[i] + slack <= 2 * LINK * shared).tolist()
+            found = np.flatnonzero(slack[i] + slack <= 2 * alike.far * shared).tolist()
         for j in found:
             a, b = root(i), root(j)
             parent[max(a, b)] = min(a, b)
     return [(i, root(i)) for i in range(len(sets)) if root(i) != i]
 
 
-def _profiles(docs: DataFrame) -> DataFrame:
+def _profiles(docs: DataFrame, alike: Likeness) -> DataFrame:
     """doc_id, set name, set size and slice keys of every row; a text without words has no name."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch):
-                sets = shingle_sets(raw, offsets)
-                keys = [slice_keys(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
+                sets = shingle_sets(raw, offsets, alike.shingle_words)
+                keys = [slice_keys(s, alike).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
@@ -182,7 +216,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return slim.mapInArrow(profile, f"doc_id {kind}, node bigint, n bigint, keys array<bigint>")
 
 
-def _sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The shingle sets of some nodes, from the text of one document each: node, n, shingles."""
     wanted = stage(profiles.select("doc_id", "node").join(broadcast_if_small(nodes), "node").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")).alias("d")).select("node", F.col("d.doc_id").alias("doc")))
@@ -190,7 +224,7 @@ def _sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch):
-                found = [(set_id(s), s) for s in shingle_sets(raw, offsets) if len(s)]
+                found = [(set_id(s), s) for s in shingle_sets(raw, offsets, shingle_words) if len(s)]
                 yield pa.RecordBatch.from_pydict({"node": pa.array([i for i, _ in found], pa.int64()),
                                                   "n": pa.array([len(s) for _, s in found], pa.int64()),
                                                   "shingles": pa.array([s.tobytes() for _, s in found], pa.binary())})
@@ -201,14 +235,14 @@ def _sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     return built.join(broadcast_if_small(nodes), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _region_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _region_links(rows: pd.DataFrame, alike: Likeness) -> pd.DataFrame:
     rows = rows.sort_values("node")
-    pairs = region_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]])
+    pairs = region_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]], alike)
     nodes = rows["node"].to_numpy()
     return pd.DataFrame({"src": [nodes[i] for i, _ in pairs], "dst": [nodes[j] for _, j in pairs]}, dtype="int64")
 
 
-def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame, alike: Likeness) -> DataFrame:
     """See the members of large regions from their pivots: region, node, slack, and keys of new regions."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +255,7 @@ def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
             slacks, keys = [], []
             for region, own, pivot in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
                 own = np.frombuffer(own, np.uint64)
-                seen = view(own, np.array([len(own)]), np.sort(np.array(pivot or [], np.int64).view(np.uint64)))
+                seen = view(own, np.array([len(own)]), np.sort(np.array(pivot or [], np.int64).view(np.uint64)), alike)
                 slacks.append(int(seen.slack[0]))
                 keys.append(mix(seen.keys ^ mix(np.array([region], np.int64).view(np.uint64))).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -236,7 +270,7 @@ def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
         compare, "region bigint, node bigint, slack bigint, keys array<bigint>")
 
 
-def _links(members: DataFrame, sets: DataFrame, most: int = REGION_SHINGLES) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, alike: Likeness = Likeness(), most: int = REGION_SHINGLES) -> DataFrame:
     """Links (src, dst) that connect all linked sets which meet in a region (region, node)."""
     found = []
     while True:
@@ -244,11 +278,11 @@ def _links(members: DataFrame, sets: DataFrame, most: int = REGION_SHINGLES) ->
             F.sum("n").alias("size"), F.count("*").alias("members")))
         small = members.join(sizes.where(F.col("size") <= most), "region", "left_semi")
         found.append(small.join(sets, "node").select("region", "node", "shingles").groupBy("region").applyInPandas(
-            lambda rows: _region_links(rows), "src bigint, dst bigint"))
+            lambda rows: _region_links(rows, alike), "src bigint, dst bigint"))
         large = sizes.where((F.col("size") > most) & (F.col("members") > 1))
         if large.isEmpty():
             break
-        seen = stage(_split(members.join(large, "region", "left_semi"), sets, large))
+        seen = stage(_split(members.join(large, "region", "left_semi"), sets, large, alike))
         closest = seen.groupBy("region").agg(F.min(F.struct("slack", "node")).alias("c"))
         found.append(seen.join(closest, "region").where(F.col("slack") + F.col("c.slack") <= 0).select(
             F.col("node").alias("src"), F.col("c.node").alias("dst")))
@@ -264,7 +298,7 @@ def _links(members: DataFrame, sets: DataFrame, most: int = REGION_SHINGLES) ->
     return links.distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     """Groups of documents connected by links: doc_id, n_shingles, component_id.
 
     One row per input row.  ``component_id`` is the smallest id in the group; a
@@ -273,15 +307,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_dir(spark, "shingle-profiles")
-    _profiles(docs).write.parquet(path)
+    _profiles(docs, alike).write.parquet(path)
     profiles = spark.read.parquet(path)
     keys = profiles.select("node", F.explode("keys").alias("region"))
     shared = stage(keys.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").select("region", "pivot"))
     meeting = keys.join(broadcast_if_small(shared), "region").where("node != pivot").select(F.col("pivot").alias("region"), "node").distinct()
     meeting = stage(meeting)
     members = stage(meeting.union(meeting.select("region", F.col("region").alias("node")).distinct()))
-    sets = stage(_sets(docs, profiles, stage(members.select("node").distinct())))
-    labels = connected_components(stage(_links(members, sets)))
+    sets = stage(_sets(docs, profiles, stage(members.select("node").distinct()), alike.shingle_words))
+    labels = connected_components(stage(_links(members, sets, alike)))
     named = profiles.select("doc_id", "node", "n").join(broadcast_if_small(labels), "node", "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component"))
     named = stage(named)
@@ -290,7 +324,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     """The documents that are the smallest id of their group, with all their columns; rows without an id stay."""
-    gone = stage(near_duplicate_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct())
+    gone = stage(near_duplicate_groups(docs, alike).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct())
     return docs.join(broadcast_if_small(gone), docs["doc_id"] == gone["_copy"], "left_anti")

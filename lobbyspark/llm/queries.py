@@ -30,7 +30,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document."""
-    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), jaccard.Likeness(shingle_words=3, percent=90))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
