@@ -19,7 +19,8 @@ OVERLAP = 13
 SUBSTITUTIONS = 2
 #: Wherever two of 13 tokens differ, at least one of these masks fits between them.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
-SPAN = max(map(max, MASKS)) + 1
+#: In items of fewer tokens one difference can hit every mask, so runs of tokens beside it are looked up instead.
+SHORT_ITEM = 10
 #: A side of a join is broadcast up to so many rows of a few numbers; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -34,12 +35,29 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
 
-def seeds(texts: DataFrame, *keys: str) -> DataFrame:
-    """Seed hashes of all windows of ``tokens``: the key columns, position and seed."""
-    columns = [F.slice("tokens", k + 1, F.greatest(F.size("tokens") - k, F.lit(0))).alias(f"t{k}") for k in range(SPAN)]
-    windows = texts.select(*keys, F.posexplode(F.arrays_zip(*columns)).alias("at", "w")).where(F.col(f"w.t{SPAN - 1}").isNotNull())
-    hashes = F.array(*(F.xxhash64(F.lit(i), *(F.col(f"w.t{k}") for k in mask)) for i, mask in enumerate(MASKS)))
-    return windows.select(*keys, "at", F.explode(hashes).alias("seed"))
+def seeds(texts: DataFrame, *keys: str, masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
+    """Seed hashes of ``tokens`` wherever a mask fits: the key columns, position and seed."""
+    columns = [F.slice("tokens", k + 1, F.greatest(F.size("tokens") - k, F.lit(0))).alias(f"t{k}") for k in range(max(map(max, masks)) + 1)]
+    windows = texts.select(*keys, F.posexplode(F.arrays_zip(*columns)).alias("at", "w"))
+    hashes = F.array(*(F.when(F.col(f"w.t{mask[-1]}").isNotNull(), F.xxhash64(F.lit(sum(1 << k for k in mask)), *(F.col(f"w.t{k}") for k in mask)))
+                       for mask in masks))
+    return windows.select(*keys, "at", F.explode(hashes).alias("seed")).where(F.col("seed").isNotNull())
+
+
+def item_seeds(items: DataFrame) -> tuple[DataFrame, tuple[tuple[int, ...], ...]]:
+    """Seeds by which items are found (item, at, seed), and the masks that texts need for them.
+
+    A short item without allowed differences is one run of tokens; with one, its
+    first or its last half is left whole.
+    """
+    n = F.size("tokens")
+    found = seeds(items.where(n >= SHORT_ITEM), "item")
+    short = items.where(n < SHORT_ITEM).withColumn("n", n).withColumn("run", F.expr(f"n div (1 + n * {SUBSTITUTIONS} div {OVERLAP})"))
+    runs = [tuple(range(row.run)) for row in short.select("run").distinct().collect()]
+    for run in runs:
+        ends = seeds(short.where(F.col("run") == len(run)), "item", "n", masks=(run,))
+        found = found.union(ends.where((F.col("at") == 0) | (F.col("at") == F.col("n") - len(run))).select("item", "at", "seed"))
+    return found, (*MASKS, *runs)
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -47,15 +65,16 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_matched`` counts the item's tokens found at their place in the document.
     An item of fewer than ``OVERLAP`` tokens must be found along its whole length
-    with as few differences in proportion; one shorter than a seed, like a null or
-    empty text, matches nothing.  Rows with equal ids count as one document or
+    with as few differences in proportion, so an item of one word is in each text
+    with that word.  A null or empty text matches nothing.  Rows with equal ids count as one document or
     item, and so do rows without an id.
     """
     texts = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
     trimmed = F.regexp_replace(F.coalesce("text", F.lit("")), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    items = benchmark.select("item_id", tokens(trimmed).alias("tokens")).distinct().withColumn("item", F.xxhash64("item_id", "tokens"))
-    wanted = broadcast_if_small(stage(seeds(items, "item").withColumnRenamed("at", "item_at").distinct()))
-    hits = (seeds(texts, "doc_id").join(wanted, "seed")
+    items = benchmark.where(trimmed != "").select("item_id", tokens(trimmed).alias("tokens")).distinct().withColumn("item", F.xxhash64("item_id", "tokens"))
+    known, masks = item_seeds(items)
+    wanted = broadcast_if_small(stage(known.withColumnRenamed("at", "item_at").distinct()))
+    hits = (seeds(texts, "doc_id", masks=masks).join(wanted, "seed")
             .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = broadcast_if_small(stage(hits)).alias("h")
     found = texts.alias("d").join(hits, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))).select(
