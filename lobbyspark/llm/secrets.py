@@ -3,7 +3,7 @@
 An access identifier, a bare 40-character secret and a service endpoint say
 little alone.  Within the same scope they make up a working credential, so a
 bare secret or an endpoint is reported only when an access identifier lies near,
-and a short identifier only when a secret does.  Everything runs as built-in
+and a short identifier only when a secret does; these two confirm each other.  Everything runs as built-in
 Spark expressions.
 """
 
@@ -17,9 +17,10 @@ LONG_ACCESS = r"AKIA[A-Z0-9]{16,}"
 LONG_HEX = r"[0-9a-f]{24,}"
 BARE_SECRET = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?"
+SHORT_ACCESS = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{4,15}(?![A-Za-z0-9])"
 #: Code points between parts of one credential at most.
 SCOPE = 200
-KINDS = ("assign", "access", "hex", "secret", "endpoint")
+KINDS = ("assign", "access", "hex", "secret", "endpoint", "short_access")
 SPAN = "array<struct<start:bigint,rank:int,end:bigint>>"
 
 
@@ -48,14 +49,15 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Spans per row: doc_id and ``found``, sorted structs (start, rank of the kind in ``KINDS``, end).
 
     Assignments need a value of 6 characters, access identifiers 20 and
-    hexadecimal runs 24.  Bare secrets and endpoints are kept when no such span
-    covers them and a complement lies within ``SCOPE``: an access identifier for
-    a secret, an identifier or an assignment for an endpoint.  The parts of a text
+    hexadecimal runs 24.  Bare secrets, endpoints and short identifiers are kept
+    when no such span covers them and a complement lies within ``SCOPE``: an access
+    identifier of any length for a secret, a full one or an assignment for an
+    endpoint, a secret for a short identifier.  The parts of a text
     are joined in order of their place, so the work grows with their number and
     not with its square.  A null text has none.
     """
     text = F.coalesce("text", F.lit(""))
-    patterns = (ASSIGN, LONG_ACCESS, LONG_HEX, BARE_SECRET, ENDPOINT)
+    patterns = (ASSIGN, LONG_ACCESS, LONG_HEX, BARE_SECRET, ENDPOINT, SHORT_ACCESS)
     matches = docs.select(
         "doc_id", text.alias("text"),
         *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in zip(KINDS, patterns)),
@@ -82,7 +84,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     covered = (F.coalesce(F.max(F.when(strong, F.col("end"))).over(before) > F.col("start"), F.lit(False))
                | F.coalesce(F.min(F.when(strong, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
-    linked = F.when(F.col("rank") == 3, close(access)).otherwise(close(access) | close(assign))
+    secret, short = F.col("rank") == 3, F.col("rank") == 5
+    linked = F.when(secret, close(access | short)).when(short, close(secret)).otherwise(close(access) | close(assign))
     return (
         parts.withColumn("keep", F.coalesce(strong | (~covered & linked), F.lit(False)))
         .groupBy("row")
