@@ -41,7 +41,9 @@ SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
-#: Shorter texts have too few words and characters for a stable histogram.
+#: In shorter texts a single number or address shifts the character classes.
+MIN_CLASS_WORDS = 20
+#: Shorter texts may have none of their language's common words by chance.
 MIN_DIVERGENCE_WORDS = 80
 MAX_CLASS_DISTANCE = 0.25
 #: Of the word distance that a text without any common word has, the share that rejects.
@@ -148,9 +150,10 @@ def quality_report(docs: DataFrame) -> DataFrame:
     n_repeat_words, base_failed, class_distance, word_distance, kept.
 
     ``base_failed``: under 10 words, or over 20% of them in repeated five-word
-    windows.  The distances are those from the nearest language and null below
-    ``MIN_DIVERGENCE_WORDS`` words or when no language has documents; such a
-    text is judged by the base rules alone.  A null text counts as empty.
+    windows.  The distances are those from the nearest language.  They are null
+    when no language has documents, and below ``MIN_CLASS_WORDS`` words for the
+    classes and ``MIN_DIVERGENCE_WORDS`` for the words; a null distance rejects
+    nothing.  A null text counts as empty.
     """
     references = language_references(docs)
     bare = np.zeros((1, len(ALL_WORDS) + 1))
@@ -171,13 +174,13 @@ def quality_report(docs: DataFrame) -> DataFrame:
                     np.array([repeated_words(found.hashes[a:b]) for a, b in zip(found.rows, found.rows[1:])], np.int64),
                 ]
                 counts = histograms(raw, offsets, found)
-                short = (n_words < MIN_DIVERGENCE_WORDS) | (not references)
+                short = [(n_words < least) | (not references) for least in (MIN_CLASS_WORDS, MIN_DIVERGENCE_WORDS)]
                 nearest = [np.min([distance(counts[:, part], ref[part]) for ref in references.values()]
                                   or [np.zeros(len(rows))], axis=0)
                            for part in (slice(CLASSES), slice(CLASSES, None))]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *(pa.array(c, pa.int64()) for c in columns),
-                     *(pa.array(d, pa.float64(), mask=short) for d in nearest)],
+                     *(pa.array(d, pa.float64(), mask=m) for d, m in zip(nearest, short))],
                     ["doc_id", *COLUMNS, "class_distance", "word_distance"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
