@@ -1,14 +1,15 @@
 """The operators applied to the tables of a data folder.
 
-``documents`` (doc_id, text, and more), ``labels`` (doc_id, toxic) and
-``benchmark`` (item_id, text) lie in it as Parquet.
+``documents`` (doc_id, text, and more), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding) lie in it as Parquet.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbyspark.llm import bpe, decontamination, jaccard, lines, quality, repeats, secrets, tokenfile, toxicity
+from lobbyspark.llm import (alignment, bpe, decontamination, jaccard, lines, quality, repeats, secrets, tokenfile, topk, toxicity,
+                            whitening)
 from lobbyspark.session import scratch_dir
 from lobbyspark.sources.tables import read_table
 
@@ -58,3 +59,23 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as hashes."""
     return bpe.bpe_digests(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return topk.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the eight main components of all, scaled to equal variance.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    whitened = whitening.whiten(read_table(spark, data_dir, "embeddings"), k=8)
+    return whitened.withColumn("deviation", whitened["deviation"].try_cast("bigint"))
