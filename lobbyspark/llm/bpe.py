@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lobbyspark.llm.pieces import PATTERN, PieceEncoder
 
-PAIRS = 500_000
+PAIRS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -137,26 +137,36 @@ def vocabulary_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Token ids of each text: doc_id, ids.
+def _arrow_ids(encoded: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str | None = None, decode: bool = False) -> DataFrame:
+    """Token ids of each text: doc_id, ids; with ``decode`` also ``decoded``, the bytes that those ids stand for.
 
     One row per input row; a null text counts as empty and has no ids.  Other
-    columns are left out.  Each executor reads the vocabulary file itself.
+    columns are left out.  Each executor reads the vocabulary file itself, and
+    forgets the words it met when a task ends.
     """
     path = vocabulary_file(ranks_path, "byte_bpe_50k.tiktoken")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = _vocabulary(path)
+        bpe, encoder = _vocabulary(path)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 rows = batch.slice(start, 1000)
                 found = [encoder(text) for text in rows.column(1).to_pylist()]
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["doc_id", "ids"])
+                columns = {"doc_id": rows.column(0), "ids": _arrow_ids(found)}
+                if decode:
+                    columns["decoded"] = pa.array([bpe.decode(np.frombuffer(ids, "<i4")) for ids in found], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
+        bpe.fits.cache_clear()
 
     slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return slim.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return slim.mapInArrow(encode, f"doc_id {kind}, ids array<int>" + (", decoded binary" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -181,8 +191,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 def bpe_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every text; per row the number of ids, and hashes of ids and decoded bytes."""
-    both = decode_ids(encode_texts(docs, ranks_path), ranks_path)
-    return both.select(
+    return encode_texts(docs, ranks_path, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lobbyspark.llm.bloom import repeat_filter
 from lobbyspark.llm.bytesets import FOLDED_VALUES, SPACE, hash_spans, text_pieces
@@ -101,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_order().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), other.alias("other"))
     slim = docs.select(document_order().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     joined = texts.join(repeated_line_keys(slim), "doc", "left")
-    kinds = {f.name: f.dataType.simpleString() for f in joined.schema}
+    kinds = {f.name: f for f in joined.schema}
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +122,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                  pa.array(n_dropped, pa.int64())], ["doc", "kept", "other", "n_lines", "n_dropped"])
 
     out = joined.select("doc", "text", "other", "keys").mapInArrow(
-        rewrite, f"doc {kinds['doc']}, kept string, other {kinds['other']}, n_lines bigint, n_dropped bigint")
+        rewrite, StructType([kinds["doc"], StructField("kept", StringType()), kinds["other"],
+                             StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
     return out.select(F.when(~F.col("doc.unnamed"), F.col("doc.id")).alias("doc_id"), "kept", "n_lines", "n_dropped", "other")
 
 

@@ -14,21 +14,34 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # A space inside a longer run of white space is no place to cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHE_ENTRIES = 600_000
+#: What mostly follows a word; the pattern parts it from letters.
+ENDS = tuple(".,;:!?)")
+
+#: What a cache may take, and what an entry takes besides its text and ids.
+CACHE_BYTES = 192 << 20
+ENTRY_BYTES = 200
 
 
 class Cache(dict):
-    """Encoded pieces by their text, at most ``CACHE_ENTRIES``; ``make`` encodes a new one."""
+    """Encoded pieces by their text, in about ``CACHE_BYTES`` at most; ``make`` encodes one that is not there."""
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.make = make
+        self.make, self.room = make, CACHE_BYTES
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()  # frequent pieces return at once
-        out = self[piece] = self.make(piece)
-        return out
+        return self.make(piece)
+
+    def keep(self, piece: str, ids: bytes) -> bytes:
+        self.room -= ENTRY_BYTES + len(piece) + len(ids)
+        if self.room < 0:
+            self.forget()  # frequent pieces return at once
+        self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        self.clear()
+        self.room = CACHE_BYTES
 
 
 class PieceEncoder:
@@ -36,16 +49,28 @@ class PieceEncoder:
 
     def __init__(self, split: Callable[[str], list[str]], encode_match: Callable[[str], bytes]):
         self.split, self.encode_match = split, encode_match
-        self.matches = Cache(encode_match)
+        self.matches = Cache(self._match)
         self.spaced = Cache(self._after_space)
 
+    def _match(self, match: str) -> bytes:
+        return self.matches.keep(match, self.encode_match(match))
+
     def _after_space(self, piece: str) -> bytes:
-        """Encode a piece with the space before it; a word with its punctuation shares the entry of the word."""
-        whole = " " + piece
-        first, *rest = [whole] if piece.isascii() and piece.isalpha() else self.split(whole)
+        """Encode a piece with the space before it; a word with its punctuation uses the entry of the word."""
+        if piece.isascii():
+            if piece.isalpha():
+                return self.spaced.keep(piece, self.encode_match(" " + piece))
+            if piece[-1:] in ENDS and (word := piece[:-1]).isalpha():
+                return self.spaced[word] + self.matches[piece[-1]]
+        first, *rest = self.split(" " + piece)
         if not rest:
-            return self.encode_match(first)
-        return b"".join([self.spaced[first[1:]], *map(self.matches.__getitem__, rest)])
+            return self.spaced.keep(piece, self.encode_match(first))
+        return self.spaced.keep(piece, b"".join([self.spaced[first[1:]], *map(self.matches.__getitem__, rest)]))
+
+    def forget(self) -> None:
+        """Empty the caches, so that an idle worker holds little memory."""
+        self.matches.forget()
+        self.spaced.forget()
 
     def __call__(self, text: str) -> bytes:
         if INNER_SPACE.search(text):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -92,13 +93,16 @@ def unpack_block(data: bytes) -> tuple[EliasFano, np.ndarray]:
     return EliasFano(n + 1, bits & 63, raw[a:b], raw[HEADER.size:a]), np.frombuffer(data, "<u4" if bits & 64 else "<u2", offset=b)
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _encoder(path: str) -> PieceEncoder:
-    model = Tokenizer.from_file(path).model
+    tokenize = Tokenizer.from_file(path).model.tokenize
+    space = chr(BYTE_SYMBOLS[32])
 
     def encode(match: str) -> bytes:
-        ids = [token.id for token in model.tokenize(match.encode().decode("latin-1").translate(BYTE_SYMBOLS))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        # Printable ASCII but the space stands for itself.
+        plain = match.isascii() and match.isprintable()
+        symbols = match.replace(" ", space) if plain else match.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [token.id for token in tokenize(symbols)]).tobytes()
 
     return PieceEncoder(regex.compile(PATTERN).findall, encode)
 
@@ -125,9 +129,9 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_path: str | None =
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                for doc_id, encoded in zip(rows.column(0).to_pylist(), map(encoder, rows.column(1).to_pylist())):
                     ids.append(doc_id)
-                    found.append(encoder(text) + end)
+                    found.append(encoded + end)
                     size += len(found[-1]) // 4
                     if size >= BLOCK_IDS:
                         yield block()
@@ -152,8 +156,9 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # One row per task that wrote blocks, so it fits any executor.
+    parts = F.broadcast(blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,13 +8,15 @@ windows do.  An average over the whole text would drown a few insults.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lobbyspark.llm.bytesets import FOLDED_VALUES, mix, text_pieces, words
 
@@ -177,23 +179,26 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return train([row.text.encode() for row in rows], np.array([row.label for row in rows], np.float32))
 
 
-def score_texts(docs: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """Score every whole text: doc_id, score, and ``kept``, a struct of the columns named in ``keep``.
-
-    Null and empty texts and those without words score 0.
-    """
-    kept = F.struct(*(F.col(f"`{c}`") for c in keep)) if keep else F.lit(None).cast("struct<none:int>")
-    slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept.alias("kept"))
-    kinds = {f.name: f.dataType.simpleString() for f in slim.schema}
+def _score_rows(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs``, of which the first column is the text, with a column ``score`` behind the others."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = [*docs.columns, "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in text_pieces(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(score_piece(shared.value, raw, offsets)), rows.column(2)], ["doc_id", "score", "kept"])
+            texts = pa.RecordBatch.from_arrays([pc.fill_null(batch.column(0), "")], ["text"])
+            at = 0
+            for rows, raw, offsets in text_pieces(texts):
+                scored = [*batch.slice(at, len(rows)).columns, pa.array(score_piece(shared.value, raw, offsets))]
+                yield pa.RecordBatch.from_arrays(scored, names)
+                at += len(rows)
+
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField("score", DoubleType())]))
+
 
-    return slim.mapInArrow(score, f"doc_id {kinds['doc_id']}, score double, kept {kinds['kept']}")
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """Score every whole text: doc_id, score.  Null and empty texts and those without words score 0."""
+    return _score_rows(docs.select("text", "doc_id"), model).select("doc_id", "score")
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -203,5 +208,8 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``THRESHOLD``, with all their columns."""
-    return score_texts(docs, fit(docs, labels), docs.columns).where(F.col("score") < THRESHOLD).select("kept.*")
+    """The documents that score below ``THRESHOLD``, with all their columns, whatever their names."""
+    place = docs.columns.index("text")
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    scored = _score_rows(numbered.select(f"c{place}", *(c for i, c in enumerate(numbered.columns) if i != place)), fit(docs, labels))
+    return scored.where(F.col("score") < THRESHOLD).select(numbered.columns).toDF(*docs.columns)
