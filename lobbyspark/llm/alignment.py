@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,9 @@ from lobbyspark.session import scratch_dir, stage
 #: A space between two characters that are no white space.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of text that are aligned together.
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 6 << 20
+#: Words that the tokenizers see as one text.
+JOINED_WORDS = 500
 #: An id pair is one number: A's id times this, plus B's id.
 PAIR = 1 << 32
 BLOCK = """block bigint, texts array<string>, copies array<bigint>, sizes array<struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint>>,
@@ -48,8 +51,10 @@ class Tokenizers(NamedTuple):
 
     a: Tokenizer
     a_bytes: list[bytes]
+    a_sizes: np.ndarray
     b: SentencePieceProcessor
     b_bytes: list[bytes]
+    b_sizes: np.ndarray
 
 
 @lru_cache(1)
@@ -65,7 +70,7 @@ def load(a_path: str, b_path: str) -> Tokenizers:
     b = SentencePieceProcessor(model_file=b_path)
     b_bytes = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
                for i in range(b.get_piece_size())]
-    return Tokenizers(a, a_bytes, b, b_bytes)
+    return Tokenizers(a, a_bytes, np.array(list(map(len, a_bytes))), b, b_bytes, np.array(list(map(len, b_bytes))))
 
 
 class Aligned(NamedTuple):
@@ -83,41 +88,51 @@ class Aligned(NamedTuple):
     ends: np.ndarray
 
 
-def _tokens(found: list[list[int]], token_bytes: list[bytes], texts: list[bytes]) -> list[list[int]]:
-    """``found``, without the tokens of texts that they do not spell."""
-    return [ids if b"".join(map(token_bytes.__getitem__, ids)) == text else [] for ids, text in zip(found, texts)]
+def _spell(texts: list[str], both: Tokenizers) -> tuple[np.ndarray, np.ndarray] | None:
+    """The ids of both tokenizers for texts with a space before each, end to end, or None if they do not spell them."""
+    data = "".join(" " + text for text in texts).encode()
+    a = [i for x in both.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False) for i in x.ids]
+    b = [i for ids in both.b.encode(texts, num_threads=1) for i in ids]
+    same = all(b"".join(map(names.__getitem__, ids)) == data for ids, names in ((a, both.a_bytes), (b, both.b_bytes)))
+    return (np.array(a, np.int64), np.array(b, np.int64)) if same else None
+
+
+def _bad_words(words: list[str], both: Tokenizers) -> list[bool]:
+    return [not word or _spell([word], both) is None for word in words]
 
 
 def align_words(words: list[str], both: Tokenizers) -> Aligned:
-    """Tokenise and align ``words``, each on its own with a space before it."""
-    texts = [" " + word for word in words]
-    spelled = [text.encode() for text in texts]
-    a = _tokens([x.ids for x in both.a.encode_batch_fast(texts, add_special_tokens=False)], both.a_bytes, spelled)
-    b = _tokens(both.b.encode(words, num_threads=1), both.b_bytes, spelled)
-    whole = np.array([bool(x and y) for x, y in zip(a, b)], bool)
-    a, b = ([ids if ok else [] for ids, ok in zip(side, whole)] for side in (a, b))
-    n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-    a_ids, b_ids = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
+    """Tokenise and align ``words``, each on its own with a space before it.
+
+    Words without white space at their ends are encoded many at a time, as one text.
+    """
+    found, bad = [], np.zeros(len(words), bool)
+    for at in range(0, len(words), JOINED_WORDS):
+        part = words[at:at + JOINED_WORDS]
+        joined = part if any(word.strip() != word for word in part) else [" ".join(part)]
+        ids = _spell(joined, both)
+        if ids is None:
+            bad[at:at + len(part)] = _bad_words(part, both)
+            ids = _spell([word for word, wrong in zip(part, bad[at:]) if not wrong], both)
+        found.append(ids)
+    a_ids, b_ids = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
     # Both tile the same bytes, so places in all words end to end can be compared.
-    a_ends = np.cumsum([len(both.a_bytes[i]) for i in a_ids.tolist()], dtype=np.int64)
-    b_ends = np.cumsum([len(both.b_bytes[i]) for i in b_ids.tolist()], dtype=np.int64)
+    a_ends, b_ends = np.cumsum(both.a_sizes[a_ids]), np.cumsum(both.b_sizes[b_ids])
+    word_ends = np.cumsum([0 if wrong else len(word.encode()) + 1 for word, wrong in zip(words, bad)])
+    count = lambda ends: np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0)
     shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    a_cuts, b_cuts = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
     # Two tokens overlap in one stretch of bytes, which ends where the first of them does.
     stretches = np.union1d(a_ends, b_ends)
-    at = np.searchsorted(a_ends, stretches)
-    pairs = a_ids[at] * PAIR + b_ids[np.searchsorted(b_ends, stretches)]
-    owner = np.repeat(np.arange(len(words)), n_a)
-    n_links = np.bincount(owner[at], minlength=len(words))
-    n_groups = np.bincount(owner[a_cuts - 1], minlength=len(words))
+    pairs = a_ids[np.searchsorted(a_ends, stretches)] * PAIR + b_ids[np.searchsorted(b_ends, stretches)]
+    sizes = np.stack([count(ends) for ends in (a_ends, b_ends, shared, stretches)], 1)
     a_names, b_names = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
     named, i, j = [], 0, 0
-    for k, m in zip(a_cuts.tolist(), b_cuts.tolist()):
-        named.append(f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}")
+    for k, m in zip((np.searchsorted(a_ends, shared) + 1).tolist(), (np.searchsorted(b_ends, shared) + 1).tolist()):
+        named.append(f"{a_names[i] if k == i + 1 else ','.join(a_names[i:k])}|{b_names[j] if m == j + 1 else ','.join(b_names[j:m])}")
         i, j = k, m
-    bounds = np.concatenate([[0], np.cumsum(n_groups)]).tolist()
-    groups = [";".join(named[s:e]) for s, e in zip(bounds, bounds[1:])]
-    return Aligned(whole, np.stack([n_a, n_b, n_groups, n_links], 1), groups, pairs, np.concatenate([[0], np.cumsum(n_links)]))
+    bounds = np.cumsum(sizes[:, 2]).tolist()
+    groups = [";".join(named[s:e]) for s, e in zip([0, *bounds], bounds)]
+    return Aligned(~bad, sizes, groups, pairs, np.concatenate([[0], np.cumsum(sizes[:, 3])]))
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -130,8 +145,10 @@ def align_block(texts: list[str], copies: np.ndarray, both: Tokenizers) -> dict[
 
     Texts whose tokens do not spell them are left out.
     """
-    numbers: dict[str, int] = {}
-    cut = [[numbers.setdefault(word, len(numbers)) for word in CUT.split(text)] for text in texts]
+    split = [CUT.split(text) for text in texts]
+    # Words with white space at an end come last, so that few are encoded beside them.
+    numbers = {word: i for i, word in enumerate(sorted(set(chain.from_iterable(split)), key=lambda word: word.strip() != word))}
+    cut = [list(map(numbers.__getitem__, words)) for words in split]
     found = align_words(list(numbers), both)
     good = [i for i, words in enumerate(cut) if found.whole[words].all()]
     words = np.array([w for i in good for w in cut[i]], np.int64)
