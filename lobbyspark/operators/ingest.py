@@ -19,7 +19,7 @@ its size statistics allow and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -310,3 +310,27 @@ def alias_year_grid(aliases: DataFrame, years=params.YEARS, page_limit: int = pa
                      F.col("year").cast("string"), F.lit(f"&format=json&limit={page_limit}"))
     return g.select("alias", F.col("year").cast("int").alias("year"), "company", "alias_rank",
                     query.alias("query"))
+
+
+def normal_name(name: Column) -> Column:
+    """A client name in upper case, with each run of characters other than letters and digits as one space."""
+    return F.trim(F.regexp_replace(F.upper(name), r"[^\p{L}\p{Nd}]+", " "))
+
+
+def alias_suggestions(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each returned client name that no alias matches, the alias that takes the fewest edits to reach.
+
+    Names count once per normal form.  The request list is one small row that every
+    task holds, so each distinct name is compared where it is.
+    """
+    results = readable_results(with_parsed_body(pages, filing=FILING_OUTLINE))
+    listed = aliases.select(normal_name(F.col("alias")).alias("name"), "alias_rank", "alias", "company")
+    returned = results.select(normal_name(F.col("f.client.name")).alias("name"), F.col("f.filing_uuid").alias("filing_uuid")).where("name != ''")
+    # Repeated pages repeat their filings; each id counts once.
+    names = returned.distinct().groupBy("name").agg(F.count("filing_uuid").alias("filings")).join(listed, "name", "left_anti")
+    request_list = listed.agg(F.collect_list(F.struct("name", "alias_rank", "alias", "company")).alias("listed"))
+    nearest = F.array_min(F.transform("listed", lambda a: F.struct(
+        F.levenshtein(F.col("name"), a["name"]).alias("distance"), a["alias_rank"].alias("alias_rank"), a["alias"].alias("alias"),
+        a["company"].alias("company"))))
+    return names.crossJoin(F.broadcast(request_list)).select("name", "filings", nearest.alias("a")).select(
+        "name", "filings", "a.distance", "a.alias", "a.company")

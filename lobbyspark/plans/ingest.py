@@ -70,6 +70,11 @@ def unmatched_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.unmatched_client_names(read_pages(spark, data_dir))
 
 
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest listed alias, and its company, for client names that the request list lacks."""
+    return ig.alias_suggestions(read_pages(spark, data_dir), read_aliases(spark, data_dir))
+
+
 def fetch_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, throttled, failed and unreadable responses per crawl."""
     return ig.fetch_status_summary(read_pages(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reports straight from landed filing pages, without a flat export in between.
+"""Reports from landed filing pages, through a flat file or without one.
 
 The pages are ingested, and the filings take the shape of the flat export, so
 every report operator reads them as it reads an export.  ``batches`` names the
@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lobbyspark.operators import profiles as pr
 from lobbyspark.operators import spend as sp
-from lobbyspark.operators.ingest import export_rows, flatten_pages
+from lobbyspark.operators.ingest import (
+    export_rows, first_in_ingest_order, flatten_pages, flatten_results, rejects_of, triage,
+)
 from lobbyspark.operators.loading import load_filings
-from lobbyspark.session import stage
+from lobbyspark.plans.upkeep import write_reports
+from lobbyspark.session import output_dir, scratch_dir, stage
+from lobbyspark.sources.files import read_export_csv, write_export_csv
 from lobbyspark.sources.tables import read_aliases, read_page_batches, read_pages, read_sectors
 
 
@@ -37,3 +41,24 @@ def landed_growth_rates(spark: SparkSession, data_dir: str, batches: list[str] |
 def landed_company_profiles(spark: SparkSession, data_dir: str, batches: list[str] | None = None) -> DataFrame:
     """One profile per company, from landed pages.  The pages are parsed once and staged."""
     return pr.company_profiles(stage(landed_filings(spark, data_dir, batches).select(*pr.PROFILE_COLUMNS)))
+
+
+def refresh_reports_from_pages(spark: SparkSession, data_dir: str, batches: list[str] | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """The whole run: landed pages to rejects, one flat file of filings, and every report built on that file.
+
+    Each output replaces that of the previous run.  Returns the company profiles,
+    read back from theirs.
+    """
+    out = out_dir or output_dir(spark, "refresh")
+    pages = read_page_batches(spark, batches) if batches else read_pages(spark, data_dir)
+    # Parse every body once: rejects and filings both read the staged rows.
+    parsed, loaded = scratch_dir(spark, "page-triage"), scratch_dir(spark, "loaded-filings")
+    triage(pages, read_aliases(spark, data_dir)).write.parquet(parsed)
+    triaged = spark.read.parquet(parsed)
+    rejects_of(triaged).write.mode("overwrite").parquet(f"{out}/rejects")
+    write_export_csv(export_rows(first_in_ingest_order(flatten_results(triaged))), f"{out}/filings_csv")
+
+    load_filings(read_export_csv(spark, f"{out}/filings_csv"), read_sectors(spark, data_dir)).write.parquet(loaded)
+    profiles = write_reports(spark.read.parquet(loaded), out)["profiles"]
+    return spark.read.schema(profiles.schema).json(f"{out}/profiles")

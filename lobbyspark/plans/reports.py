@@ -20,6 +20,7 @@ from lobbyspark.operators import registrants as rg
 from lobbyspark.operators import spend as sp
 from lobbyspark.operators import topics as tp
 from lobbyspark.operators.loading import load_filings, year_rejects
+from lobbyspark.operators.turning import turning_quarters
 from lobbyspark.plans._sql import (
     EXPOSURE_CTE, GROWTH_CTE, TOP_AGENCIES_CTE, YOY_CTE, agency_list, code_list, dbl, missing,
     quoted, rnd, trim, with_loaded,
@@ -218,6 +219,11 @@ FROM (SELECT company, year, SUM(usd) AS usd FROM annual GROUP BY company, year)
 GROUP BY company HAVING count(*) >= 2""")
 
 
+def spend_turning_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter in which each company's spending level shifted most, with the mean quarter before and after."""
+    return turning_quarters(loaded_filings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- topics
 
 def keyword_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,25 +22,16 @@ from lobbyspark.sources.tables import read_aliases, read_pages
 BUCKETS = 64
 
 
-def dashboard_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the reporting job: annual, growth, keyword exposure, agency spend (CSV) and profiles (JSON lines).
+def write_reports(f: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the annual, growth, keyword exposure and agency spend reports (CSV) and the profiles (JSON lines).
 
-    The loaded filings are written once to a scratch table under the
-    checkpoint folder, so all five reports read one materialised input
-    instead of each re-reading and re-deduplicating the export.  Every
-    output replaces the previous run.  Returns one row per output with the
-    number of rows it holds, counted from the written files.
+    ``f`` is read once per report and should be a written table.  Every output
+    replaces the previous run.  Returns the reports by the name of their folder.
     """
-    out = out_dir or output_dir(spark, "dashboard")
-    staged = scratch_dir(spark, "loaded-filings")
-    loaded_filings(spark, data_dir).write.parquet(staged)
-    f = spark.read.parquet(staged)
-
-    annual = sp.annual_totals(f)
     y = params.SPLIT_YEAR
     reports = {
         "annual": sp.annual_spend(f),
-        "growth": sp.growth_rates(annual).select(
+        "growth": sp.growth_rates(sp.annual_totals(f)).select(
             "company", F.col("pre_avg").alias(f"pre_{y}_avg"), F.col("post_avg").alias(f"post_{y}_avg"),
             "growth_pct", "signal"),
         "keyword_exposure": tp.keyword_exposure(f),
@@ -48,9 +39,25 @@ def dashboard_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     for name, df in reports.items():
         write_report_csv(df, f"{out}/{name}")
-    profiles = pr.company_profiles(f)
-    write_json_lines(profiles, f"{out}/profiles")
+    reports["profiles"] = pr.company_profiles(f)
+    write_json_lines(reports["profiles"], f"{out}/profiles")
+    return reports
+
+
+def dashboard_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the reporting job: annual, growth, keyword exposure, agency spend (CSV) and profiles (JSON lines).
+
+    The loaded filings are written once to a scratch table under the
+    checkpoint folder, so all five reports read one materialised input
+    instead of each re-reading and re-deduplicating the export.  Returns one
+    row per output with the number of rows it holds, counted from the written files.
+    """
+    out = out_dir or output_dir(spark, "dashboard")
+    staged = scratch_dir(spark, "loaded-filings")
+    loaded_filings(spark, data_dir).write.parquet(staged)
+    reports = write_reports(spark.read.parquet(staged), out)
 
+    profiles = reports.pop("profiles")
     counts = None
     for name, df in reports.items():
         back = spark.read.schema(df.schema).option("header", "true").option("multiLine", "true").option(

@@ -82,6 +82,24 @@ def read_filings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_export_csv(rows: DataFrame, path: str) -> None:
+    """Write flat filings in order of their ``line_no`` as CSV with a header, replacing the previous run."""
+    columns = FILINGS_CSV_SCHEMA.fieldNames()
+    rows.orderBy("line_no").select(columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A flat CSV of filings as a filing export: all text, and the place in the file as ``line_no``.
+
+    The file may have many parts.  Each is read whole by one task, as text may hold
+    line breaks, so the rows of a part keep their order.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in FILINGS_CSV_SCHEMA.fieldNames()])
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]+)", 1).try_cast("int")
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path).select(
+        "*", F.struct(part.alias("part"), F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row")).alias("line_no"))
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write one report table as CSV with a header, replacing the previous run."""
     report.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("filing_exports", "company_sectors", "company_aliases", "filing_pages")
+TABLES = ("filing_exports", "company_sectors", "company_aliases", "filing_pages", "filing_reports")
 
 
 @pytest.fixture(scope="session")
