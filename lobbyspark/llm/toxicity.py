@@ -22,12 +22,12 @@ from lobbyspark.llm.bytesets import FOLDED_VALUES, mix, text_pieces, words
 
 BUCKETS = 1 << 17
 DIMENSION = 8
-SIZES = (3, 4, 5)
-WINDOW = 4
+SIZES = (3, 4, 5, 6, 7)
+WINDOW = 2
 #: Labelled documents of each class that training reads at most.
 CLASS_DOCUMENTS = 1200
 #: Passes over the sample; a small sample is read more often, for ``STEPS`` batches at least.
-EPOCHS = 6
+EPOCHS = 10
 STEPS = 450
 BATCH = 32
 RATE = 0.02
@@ -68,10 +68,14 @@ def subwords(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Subwords:
 
 
 class Model(NamedTuple):
-    """What scoring needs: each n-gram's share of the difference of the two class logits, and the bias."""
+    """What scoring needs: each n-gram's share of the difference of the two class logits, and the bias.
+
+    ``usual`` is the mean number of windows of the texts that the model was fitted on.
+    """
 
     weights: np.ndarray
     bias: float
+    usual: float = 1.0
 
 
 def _window_means(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +89,13 @@ def _window_means(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.
     return sums / (lengths if values.ndim == 1 else lengths[:, None]), np.concatenate([[0], ends])
 
 
-def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
+def train(texts: list[bytes], labels: np.ndarray, toxic: float = 0.5, seed: int = 7) -> Model:
     """Fit embeddings and softmax together on whole texts with labels 0 and 1.
 
+    Both classes weigh the same while the model learns.  The bias then goes half the
+    way to what ``toxic``, the share of such texts, asks for: to miss one is worse
+    than to flag a clean text.
+
     Each text's logit is the soft maximum over its windows.  The maximum hardens
     from epoch to epoch: first all windows learn, at the end those that decide.
     """
@@ -96,7 +104,6 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
     softmax = rng.normal(0, 0.3, (2, DIMENSION)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     squares = np.full(BUCKETS, 1e-8, np.float32)
-    # Both classes weigh the same, however rare one is.
     weights = len(labels) / 2 / np.where(labels == 1, max(labels.sum(), 1), max((1 - labels).sum(), 1))
     epochs = max(EPOCHS, -(-STEPS * BATCH // len(texts)))
     for epoch in range(epochs):
@@ -136,7 +143,8 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
             table[used] -= RATE * 10 * (of_gram[used] / np.sqrt(squares[used]))[:, None] * way
             softmax += RATE * np.array([[1], [-1]], np.float32) * step / len(chosen)
             bias += RATE * 10 * np.array([1, -1], np.float32) * slope.sum() / len(chosen)
-    return Model(table @ (softmax[1] - softmax[0]), float(bias[1] - bias[0]))
+    usual = np.mean([len(text.split()) for text in texts]) / WINDOW
+    return Model(table @ (softmax[1] - softmax[0]), float(bias[1] - bias[0] + np.log(toxic / (1 - toxic)) / 2), max(float(usual), 1.0))
 
 
 def score_piece(model: Model, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -151,7 +159,9 @@ def score_piece(model: Model, raw: np.ndarray, offsets: np.ndarray) -> np.ndarra
     value = np.add.reduceat(model.weights[grams.buckets], grams.starts) / counts
     windows, rows = _window_means(value[word], found.rows)
     full = np.flatnonzero(np.diff(rows))
-    out[full] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(windows, rows[full]) + model.bias, -30, 30)))
+    # The worst of many windows is worse by chance alone, so it counts less in a text longer than usual.
+    longer = np.log(np.maximum(np.diff(rows)[full] / model.usual, 1))
+    out[full] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(windows, rows[full]) + model.bias - longer / 2, -30, 30)))
     return out
 
 
@@ -170,13 +180,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """
     known = (labels.where(~held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    share = known.agg(F.avg("label")).first()[0]
     drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(CLASS_DOCUMENTS) for label in (0, 1)]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(drawn[0].union(drawn[1]), "doc_id").dropDuplicates(
         ["doc_id"]).orderBy("doc_id").select("label", "text").collect()
     classes = {row.label for row in rows}
     if len(classes) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 30.0 if classes == {1} else -30.0)
-    return train([row.text.encode() for row in rows], np.array([row.label for row in rows], np.float32))
+    return train([row.text.encode() for row in rows], np.array([row.label for row in rows], np.float32), share)
 
 
 def _score_rows(docs: DataFrame, model: Model) -> DataFrame:
