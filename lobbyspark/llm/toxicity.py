@@ -161,7 +161,7 @@ def score_piece(model: Model, raw: np.ndarray, offsets: np.ndarray) -> np.ndarra
     full = np.flatnonzero(np.diff(rows))
     # The worst of many windows is worse by chance alone, so it counts less in a text longer than usual.
     longer = np.log(np.maximum(np.diff(rows)[full] / model.usual, 1))
-    out[full] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(windows, rows[full]) + model.bias - longer / 2, -30, 30)))
+    out[full] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(windows, rows[full]) + model.bias - longer, -30, 30)))
     return out
 
 
