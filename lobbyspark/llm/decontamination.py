@@ -21,6 +21,8 @@ SUBSTITUTIONS = 2
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 #: In items of fewer tokens one difference can hit every mask, so runs of tokens beside it are looked up instead.
 SHORT_ITEM = 10
+#: Texts hold shorter items by chance, such as a single word; they are reported, but no document goes for them.
+TELLING_ITEM = 8
 #: A side of a join is broadcast up to so many rows of a few numbers; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -98,6 +100,7 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
-    found = stage(contaminated_pairs(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct())
+    """The documents that repeat no benchmark item of ``TELLING_ITEM`` tokens or more, with all their columns."""
+    leaks = contaminated_pairs(docs, benchmark).where(F.col("n_item") >= TELLING_ITEM)
+    found = stage(leaks.select(F.col("doc_id").alias("_leaked")).distinct())
     return docs.join(broadcast_if_small(found), docs["doc_id"].eqNullSafe(found["_leaked"]), "left_anti")
