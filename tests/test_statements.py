@@ -126,3 +126,17 @@ def test_reports_through_a_flat_file(spark, tmp_path):
     text = spark.read.text(f"{folder}/out/filings_csv").where("value like 'filing_uuid,%'").first()[0]
     assert text == ("filing_uuid,filing_year,filing_period,company,client_name_raw,registrant_name,lobbying_spend,issue_codes,specific_issues,agencies")
     assert {r.reason for r in spark.read.parquet(f"{folder}/out/rejects").collect()} == {"bad_year"}
+
+
+def test_growth_drivers_add_up(spark):
+    def report(i, year, company, firm, spend, *codes):
+        return i, i, "Q1", year, datetime(2021, 1, 1), company, firm, spend, [(c, "x") for c in codes]
+
+    rows = [report(1, 2020, "Acme", "F", 100, "TAX", "DEF", "TAX", "", None), report(2, 2021, "Acme", None, 20), report(3, 2021, "Acme", "F", None, "HCR"),
+            report(4, 2023, "Acme", "G", 100, "TAX", "DEF", "HCR"), report(5, 2020, "Bolt", "F", 9, "TAX"), report(6, 2024, None, "F", 9, "TAX")]
+    rows.append((7, 7, "Q1", 2023, datetime(2021, 1, 1), "Acme", "F", 1, None))
+    got = {(r.company, r.kind, r.driver): (r.before_avg, r.after_avg, r.change) for r in st.growth_drivers(spark.createDataFrame(rows, REPORTS)).collect()}
+    third = pytest.approx(100 / 3)
+    assert got == {
+        ("Acme", "issue", "TAX"): (25, third, 8.33), ("Acme", "issue", "DEF"): (25, third, 8.33), ("Acme", "issue", "HCR"): (0, third, 33.33),
+        ("Acme", "issue", None): (10, 1, -9), ("Acme", "firm", "F"): (50, 1, -49), ("Acme", "firm", None): (10, 0, -10), ("Acme", "firm", "G"): (0, 100, 100)}
