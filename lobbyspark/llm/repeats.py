@@ -31,6 +31,8 @@ PIECE_BYTES = 1 << 17
 BLOCK_BYTES = 1 << 20
 #: Contexts of one anchor that are sorted together at most; more are compared window by window.
 HOT_CONTEXTS = 10_000
+#: Anchors that a task looks through at once for equal contexts.
+HELD_ANCHORS = 1 << 20
 CONTEXT = "doc struct<unnamed:boolean,id:bigint,text:bigint>, anchor bigint, context bigint, at bigint"
 SPAN = "doc struct<unnamed:boolean,id:bigint,text:bigint>, start bigint, end bigint"
 
@@ -90,12 +92,18 @@ def _bounds(at: np.ndarray, row: np.ndarray, offsets: np.ndarray) -> tuple[np.nd
 
 
 def suspect_anchors(texts: DataFrame) -> DataFrame:
-    """Anchors that occur twice, with a hash of their context: doc, anchor, context, at."""
+    """Anchors that occur twice, and what is known to repeat without comparing them: doc, anchor, context, at, end.
+
+    ``context`` is a hash of the text around the anchor.  Of equal contexts that one
+    task holds together only the first goes on; the others repeat it, so they are
+    ranges of bytes from ``at`` to ``end``, with no anchor.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     known = texts.sparkSession.sparkContext.broadcast(
         repeat_filter(texts, size // DENSITY + 1, lambda raw, offsets: anchors(raw, offsets)[1], PIECE_BYTES))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch, piece_bytes=PIECE_BYTES):
                 at, hashes, row = anchors(raw, offsets)
@@ -104,11 +112,40 @@ def suspect_anchors(texts: DataFrame) -> DataFrame:
                 a, b = _bounds(at, row, offsets)
                 data = raw.tobytes()
                 contexts = np.array([hash_bytes(data[i:j], k - i) for i, j, k in zip(a.tolist(), b.tolist(), at.tolist())], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(contexts), pa.array(at - offsets[row])],
-                    ["doc", "anchor", "context", "at"])
-
-    return texts.mapInArrow(find, CONTEXT)
+                held.append((rows.column(0), row, hashes.view(np.int64), contexts, at - offsets[row]))
+                size += len(at) + rows.num_rows
+                if size >= HELD_ANCHORS:
+                    yield _part_copies(held)
+                    held, size = [], 0
+        if held:
+            yield _part_copies(held)
+
+    return texts.mapInArrow(find, f"{CONTEXT}, end bigint")
+
+
+def _part_copies(held: list[tuple]) -> pa.RecordBatch:
+    """Leave the first anchor of each context, and join the others to ranges of bytes."""
+    docs = pa.concat_arrays([x[0] for x in held])
+    before = np.cumsum([0, *(len(x[0]) for x in held)])
+    row = np.concatenate([x[1] + n for x, n in zip(held, before)])
+    hashes, contexts, at = (np.concatenate([x[i] for x in held]) for i in (2, 3, 4))
+    fields = [f.to_numpy(zero_copy_only=False) for f in docs.flatten()]
+    rank = np.empty(len(docs), np.int64)
+    rank[np.lexsort(fields[::-1])] = np.arange(len(docs))
+    order = np.lexsort((at, rank[row], contexts))
+    later = np.zeros(len(order), bool)
+    later[order[1:]] = contexts[order[1:]] == contexts[order[:-1]]
+    # Anchors of a row are in order, so ranges that touch are neighbours.
+    copy, first = np.flatnonzero(later), np.flatnonzero(~later)
+    start, end = np.maximum(at[copy] - REACH, 0), at[copy] + LENGTH
+    begins, ends = np.ones(len(copy), bool), np.ones(len(copy), bool)
+    begins[1:] = (row[copy[1:]] != row[copy[:-1]]) | (start[1:] > end[:-1])
+    ends[:-1] = begins[1:]
+    blank = pa.nulls(int(begins.sum()), pa.int64())
+    joined = lambda a, b: pa.concat_arrays([a if isinstance(a, pa.Array) else pa.array(a), b if isinstance(b, pa.Array) else pa.array(b)])
+    return pa.RecordBatch.from_arrays(
+        [docs.take(pa.array(np.concatenate([row[first], row[copy[begins]]]))), joined(hashes[first], blank), joined(contexts[first], blank),
+         joined(at[first], start[begins]), joined(pa.nulls(len(first), pa.int64()), end[ends])], ["doc", "anchor", "context", "at", "end"])
 
 
 def hash_bytes(data: bytes, left: int) -> int:
@@ -204,20 +241,67 @@ def _cut_contexts(texts: DataFrame, places: DataFrame) -> DataFrame:
         cut, f"doc {texts.schema['doc'].dataType.simpleString()}, anchor bigint, begin bigint, bytes binary, hot boolean")
 
 
-def find_repeats(texts: DataFrame) -> DataFrame:
-    """Ranges of bytes to remove: doc, start, end.  They may overlap, or pass the end of a text."""
-    path = scratch_dir(texts.sparkSession, "anchors")
+def _met_contexts(anchors_found: DataFrame, hot_contexts: int) -> DataFrame:
+    """Let equal anchors meet, in one shuffle: doc, anchor, at, copy, hot.
+
+    A context seen before is a copy.  Of the others those remain whose anchor has
+    several; it is hot if it has more than ``hot_contexts``.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = (None, None)  # anchor and context of the row before
+        pending: pa.Table | None = None  # first contexts of the last anchor, while they are few
+        hot_anchor = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchor, context = (batch.column(i).to_numpy() for i in (1, 2))
+            fresh = np.ones(len(anchor), bool)
+            fresh[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
+            fresh[0] = (anchor[0], context[0]) != last
+            last = (anchor[-1], context[-1])
+            rows = pa.Table.from_batches([batch]).select(["doc", "anchor", "at"])
+            yield from _marked(rows.filter(pa.array(~fresh)), True, False)
+            firsts = rows.filter(pa.array(fresh))
+            if pending is not None:
+                firsts = pa.concat_tables([pending, firsts])
+            names = firsts.column("anchor").to_numpy()
+            begins = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else np.zeros(0, np.int64)
+            kinds = np.repeat(np.diff(np.append(begins, len(names))), np.diff(np.append(begins, len(names))))
+            hot = (kinds > hot_contexts) | (names == hot_anchor if hot_anchor is not None else False)
+            open_ = (names == last[0]) & ~hot
+            yield from _marked(firsts.filter(pa.array(hot)), False, True)
+            yield from _marked(firsts.filter(pa.array(~hot & ~open_ & (kinds > 1))), False, False)
+            pending = firsts.filter(pa.array(open_)).combine_chunks()
+            hot_anchor = last[0] if hot_anchor == last[0] or (len(names) and hot[-1] and names[-1] == last[0]) else None
+        if pending is not None and pending.num_rows > 1:
+            yield from _marked(pending, False, False)
+
+    kind = anchors_found.schema["doc"].dataType.simpleString()
+    return anchors_found.repartition("anchor").sortWithinPartitions("anchor", "context", "doc", "at").mapInArrow(
+        meet, f"doc {kind}, anchor bigint, at bigint, copy boolean, hot boolean")
+
+
+def _marked(rows: pa.Table, copy: bool, hot: bool) -> list[pa.RecordBatch]:
+    for name, value in (("copy", copy), ("hot", hot)):
+        rows = rows.append_column(name, pa.array(np.full(rows.num_rows, value)))
+    return rows.combine_chunks().to_batches() if rows.num_rows else []
+
+
+def find_repeats(texts: DataFrame, hot_contexts: int = HOT_CONTEXTS) -> DataFrame:
+    """Ranges of bytes to remove: doc, start, end.  They may overlap, or pass the end of a text.
+
+    Equal contexts are found by their hashes; only different ones around one anchor
+    are sorted as suffixes.
+    """
+    spark = texts.sparkSession
+    path, met_path = scratch_dir(spark, "anchors"), scratch_dir(spark, "met-anchors")
     suspect_anchors(texts).write.parquet(path)
-    found = texts.sparkSession.read.parquet(path)
-    place = F.struct("doc", "at")
-    firsts = stage(found.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    # A context seen before repeats as a whole; of each kind only the first is compared further.
-    again = firsts.where("first != last").select("anchor", "context", "first")
-    copies = found.join(again, ["anchor", "context"]).where(place != F.col("first")).select(
-        "doc", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end"))
-    kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    places = firsts.join(kinds, "anchor").select("first.doc", "anchor", "first.at", (F.col("kinds") > HOT_CONTEXTS).alias("hot"))
-    contexts = stage(_cut_contexts(texts, places))
+    found = spark.read.parquet(path)
+    _met_contexts(found.where("end IS NULL").drop("end"), hot_contexts).write.parquet(met_path)
+    met = spark.read.parquet(met_path)
+    copies = found.where("end IS NOT NULL").select("doc", F.col("at").alias("start"), "end").union(
+        met.where("copy").select("doc", F.greatest(F.col("at") - REACH, F.lit(0)), F.col("at") + LENGTH))
+    contexts = stage(_cut_contexts(texts, met.where("NOT copy").drop("copy")))
     return (copies.union(_sorted_spans(contexts.where("not hot").drop("hot")))
             .union(_hot_spans(contexts.where("hot").drop("hot"))))
 
