@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from lobbyspark.llm.bytesets import PIECE_BYTES, mix, text_pieces
 
@@ -54,13 +55,14 @@ def repeat_filter(texts: DataFrame, expected: int, hashes_of: Callable[[np.ndarr
     """
     bits = min(MAX_FILTER_BITS, max(PART_BYTES * 8, 1 << int(expected * BITS_PER_HASH - 1).bit_length()))
     columns = "part int, once binary, twice binary"
+    pack = lambda data: ZstdCompressor(level=1).compress(data)
 
     def emit(once: BitSet, twice: BitSet) -> Iterator[pa.RecordBatch]:
         for part, start in enumerate(range(0, bits // 8, PART_BYTES)):
             a, b = once.data[start:start + PART_BYTES], twice.data[start:start + PART_BYTES]
             if a.any():
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
-                                                  "once": [a.tobytes()], "twice": [b.tobytes()]})
+                # The filters of single tasks are nearly empty.
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "once": [pack(a.tobytes())], "twice": [pack(b.tobytes())]})
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = BitSet(bits), BitSet(bits)
@@ -75,7 +77,7 @@ def repeat_filter(texts: DataFrame, expected: int, hashes_of: Callable[[np.ndarr
         parts: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for part, *pair in zip(*(c.to_pylist() for c in batch.columns)):
-                a, b = (np.frombuffer(x, np.uint8) for x in pair)
+                a, b = (np.frombuffer(ZstdDecompressor().decompress(x), np.uint8) for x in pair)
                 once, twice = parts.setdefault(part, [np.zeros_like(a), np.zeros_like(b)])
                 twice |= b | (once & a)
                 once |= a

@@ -1,9 +1,10 @@
 """Removal of long repeated byte strings, across and within documents.
 
-Every window of ``LENGTH`` bytes has anchors: the places where a hash of the next
-bytes is smallest.  Equal windows have equal anchors, so only the text around
-anchors that occur twice is compared.  These contexts are sorted as suffixes, and
-neighbours with a long enough common prefix are repeats.
+Every window of ``LENGTH`` bytes has an anchor: the first place in it where a hash of
+the next bytes is smallest.  Neighbouring windows with one anchor make a context.
+Equal windows have equal anchors, so only contexts of anchors that occur twice are
+compared.  They are sorted as suffixes, and neighbours with a long enough common
+prefix are repeats.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from lobbyspark.llm.bloom import repeat_filter
 from lobbyspark.llm.bytesets import BYTE_VALUES, mix, powers, text_pieces
@@ -33,7 +35,7 @@ BLOCK_BYTES = 1 << 20
 HOT_CONTEXTS = 10_000
 #: Anchors that a task looks through at once for equal contexts.
 HELD_ANCHORS = 1 << 20
-CONTEXT = "doc struct<unnamed:boolean,id:bigint,text:bigint>, anchor bigint, context bigint, at bigint"
+CONTEXT = "doc struct<unnamed:boolean,id:bigint,text:bigint>, anchor bigint, context bigint, at bigint, end bigint"
 SPAN = "doc struct<unnamed:boolean,id:bigint,text:bigint>, start bigint, end bigint"
 
 
@@ -68,89 +70,76 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all windows that stay in a row: their places, hashes and rows."""
-    hashes = rolling(raw, ANCHOR)
+def contexts_of(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts of all windows that stay in a row: hashes of their anchors, starts, ends, rows."""
     if len(raw) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    width = REACH + 1
-    least = _sliding(hashes, width, np.minimum)
-    # Windows across the end of a row choose nothing.
-    inside = np.zeros(len(least) + 1, np.int64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+    hashes = rolling(raw, ANCHOR)
+    least = _sliding(hashes, REACH + 1, np.minimum)
     full = np.diff(offsets) >= LENGTH
-    np.add.at(inside, offsets[:-1][full], 1)
-    np.add.at(inside, offsets[1:][full] - LENGTH + 1, -1)
-    least = np.where(np.cumsum(inside)[:-1] > 0, least, np.uint64(0))
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero((_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes) & (hashes > 0))
-    return at, hashes[at], np.searchsorted(offsets, at, "right") - 1
-
-
-def _bounds(at: np.ndarray, row: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text around an anchor that all its windows lie in."""
-    return np.maximum(at - REACH, offsets[row]), np.minimum(at + LENGTH, offsets[row + 1])
+    change = np.zeros(len(least) + 1, np.int64)
+    np.add.at(change, offsets[:-1][full], 1)
+    np.add.at(change, offsets[1:][full] - LENGTH + 1, -1)
+    inside = np.cumsum(change)[:-1] > 0
+    # The next window has another anchor if its hash differs, or if this window starts at its anchor.
+    parted = ~inside[1:] | ~inside[:-1] | (least[1:] != least[:-1]) | (hashes[:len(least) - 1] == least[:-1])
+    starts = np.flatnonzero(inside & np.append(True, parted))
+    ends = np.flatnonzero(inside & np.append(parted, True)) + LENGTH
+    return least[starts], starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
 def suspect_anchors(texts: DataFrame) -> DataFrame:
-    """Anchors that occur twice, and what is known to repeat without comparing them: doc, anchor, context, at, end.
+    """Contexts of anchors that occur twice: doc, anchor, context (its hash), at, end.
 
-    ``context`` is a hash of the text around the anchor.  Of equal contexts that one
-    task holds together only the first goes on; the others repeat it, so they are
-    ranges of bytes from ``at`` to ``end``, with no anchor.
+    Of equal contexts that one task holds together only the first keeps its anchor.
+    The others repeat it; they are joined to ranges of bytes without an anchor.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     known = texts.sparkSession.sparkContext.broadcast(
-        repeat_filter(texts, size // DENSITY + 1, lambda raw, offsets: anchors(raw, offsets)[1], PIECE_BYTES))
+        repeat_filter(texts, size // DENSITY + 1, lambda raw, offsets: contexts_of(raw, offsets)[0], PIECE_BYTES))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch, piece_bytes=PIECE_BYTES):
-                at, hashes, row = anchors(raw, offsets)
+                hashes, starts, ends, row = contexts_of(raw, offsets)
                 keep = known.value.has(hashes)
-                at, hashes, row = at[keep], hashes[keep], row[keep]
-                a, b = _bounds(at, row, offsets)
+                hashes, starts, ends, row = hashes[keep], starts[keep], ends[keep], row[keep]
                 data = raw.tobytes()
-                contexts = np.array([hash_bytes(data[i:j], k - i) for i, j, k in zip(a.tolist(), b.tolist(), at.tolist())], np.int64)
-                held.append((rows.column(0), row, hashes.view(np.int64), contexts, at - offsets[row]))
-                size += len(at) + rows.num_rows
+                contexts = np.array([xxh3_64_intdigest(data[i:j]) for i, j in zip(starts.tolist(), ends.tolist())], np.uint64)
+                held.append((rows.column(0), row, hashes.view(np.int64), contexts.view(np.int64), starts - offsets[row], ends - offsets[row]))
+                size += len(row) + rows.num_rows
                 if size >= HELD_ANCHORS:
                     yield _part_copies(held)
                     held, size = [], 0
         if held:
             yield _part_copies(held)
 
-    return texts.mapInArrow(find, f"{CONTEXT}, end bigint")
+    return texts.mapInArrow(find, CONTEXT)
 
 
 def _part_copies(held: list[tuple]) -> pa.RecordBatch:
-    """Leave the first anchor of each context, and join the others to ranges of bytes."""
+    """Leave the first of equal contexts, and join the others to ranges of bytes."""
     docs = pa.concat_arrays([x[0] for x in held])
     before = np.cumsum([0, *(len(x[0]) for x in held)])
     row = np.concatenate([x[1] + n for x, n in zip(held, before)])
-    hashes, contexts, at = (np.concatenate([x[i] for x in held]) for i in (2, 3, 4))
+    hashes, contexts, at, end = (np.concatenate([x[i] for x in held]) for i in (2, 3, 4, 5))
     fields = [f.to_numpy(zero_copy_only=False) for f in docs.flatten()]
     rank = np.empty(len(docs), np.int64)
     rank[np.lexsort(fields[::-1])] = np.arange(len(docs))
     order = np.lexsort((at, rank[row], contexts))
     later = np.zeros(len(order), bool)
     later[order[1:]] = contexts[order[1:]] == contexts[order[:-1]]
-    # Anchors of a row are in order, so ranges that touch are neighbours.
+    # Contexts of a row are in order, so ranges that touch are neighbours.
     copy, first = np.flatnonzero(later), np.flatnonzero(~later)
-    start, end = np.maximum(at[copy] - REACH, 0), at[copy] + LENGTH
     begins, ends = np.ones(len(copy), bool), np.ones(len(copy), bool)
-    begins[1:] = (row[copy[1:]] != row[copy[:-1]]) | (start[1:] > end[:-1])
+    begins[1:] = (row[copy[1:]] != row[copy[:-1]]) | (at[copy[1:]] > end[copy[:-1]])
     ends[:-1] = begins[1:]
     blank = pa.nulls(int(begins.sum()), pa.int64())
-    joined = lambda a, b: pa.concat_arrays([a if isinstance(a, pa.Array) else pa.array(a), b if isinstance(b, pa.Array) else pa.array(b)])
     return pa.RecordBatch.from_arrays(
-        [docs.take(pa.array(np.concatenate([row[first], row[copy[begins]]]))), joined(hashes[first], blank), joined(contexts[first], blank),
-         joined(at[first], start[begins]), joined(pa.nulls(len(first), pa.int64()), end[ends])], ["doc", "anchor", "context", "at", "end"])
-
-
-def hash_bytes(data: bytes, left: int) -> int:
-    """A 63-bit digest of a context and of the anchor's place in it."""
-    return xxh3_64_intdigest(data, left) >> 1
+        [docs.take(pa.array(np.concatenate([row[first], row[copy[begins]]]))), *(pa.concat_arrays([pa.array(x[first]), blank]) for x in (hashes, contexts)),
+         pa.array(np.concatenate([at[first], at[copy[begins]]])), pa.array(np.concatenate([end[first], end[copy[ends]]]))],
+        ["doc", "anchor", "context", "at", "end"])
 
 
 def repeated_spans(docs: np.ndarray, begins: np.ndarray, contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,25 +213,36 @@ def _hot_spans(contexts: DataFrame) -> DataFrame:
     return later.select("place.doc", "place.start", (F.col("place.start") + LENGTH).alias("end"))
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """Texts compressed for a shuffle: doc, packed."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([compress(text.encode()) for text in batch.column(1).to_pylist()], pa.binary())], ["doc", "packed"])
+
+    return texts.select("doc", "text").mapInArrow(pack, f"doc {texts.schema['doc'].dataType.simpleString()}, packed binary")
+
+
 def _cut_contexts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The text around some anchors: doc, anchor, begin, bytes, hot."""
+    """The text of some contexts: doc, anchor, begin, bytes, hot."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
             for i, (text, found) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-                raw = text.encode()
-                begins = [max(0, p["at"] - REACH) for p in found]
+                raw = unpack(text)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([i] * len(found))), pa.array([p["anchor"] for p in found], pa.int64()),
-                     pa.array(begins, pa.int64()), pa.array([raw[a:p["at"] + LENGTH] for a, p in zip(begins, found)], pa.binary()),
+                     pa.array([p["at"] for p in found], pa.int64()), pa.array([raw[p["at"]:p["end"]] for p in found], pa.binary()),
                      pa.array([p["hot"] for p in found], pa.bool_())], ["doc", "anchor", "begin", "bytes", "hot"])
 
-    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("anchor", "at", "hot")).alias("places"))
-    return texts.join(by_doc, "doc").select("doc", "text", "places").mapInArrow(
+    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("anchor", "at", "end", "hot")).alias("places"))
+    return packed(texts).join(by_doc, "doc").select("doc", "packed", "places").mapInArrow(
         cut, f"doc {texts.schema['doc'].dataType.simpleString()}, anchor bigint, begin bigint, bytes binary, hot boolean")
 
 
 def _met_contexts(anchors_found: DataFrame, hot_contexts: int) -> DataFrame:
-    """Let equal anchors meet, in one shuffle: doc, anchor, at, copy, hot.
+    """Let equal anchors meet, in one shuffle: doc, anchor, at, end, copy, hot.
 
     A context seen before is a copy.  Of the others those remain whose anchor has
     several; it is hot if it has more than ``hot_contexts``.
@@ -259,7 +259,7 @@ def _met_contexts(anchors_found: DataFrame, hot_contexts: int) -> DataFrame:
             fresh[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
             fresh[0] = (anchor[0], context[0]) != last
             last = (anchor[-1], context[-1])
-            rows = pa.Table.from_batches([batch]).select(["doc", "anchor", "at"])
+            rows = pa.Table.from_batches([batch]).select(["doc", "anchor", "at", "end"])
             yield from _marked(rows.filter(pa.array(~fresh)), True, False)
             firsts = rows.filter(pa.array(fresh))
             if pending is not None:
@@ -278,7 +278,7 @@ def _met_contexts(anchors_found: DataFrame, hot_contexts: int) -> DataFrame:
 
     kind = anchors_found.schema["doc"].dataType.simpleString()
     return anchors_found.repartition("anchor").sortWithinPartitions("anchor", "context", "doc", "at").mapInArrow(
-        meet, f"doc {kind}, anchor bigint, at bigint, copy boolean, hot boolean")
+        meet, f"doc {kind}, anchor bigint, at bigint, end bigint, copy boolean, hot boolean")
 
 
 def _marked(rows: pa.Table, copy: bool, hot: bool) -> list[pa.RecordBatch]:
@@ -288,7 +288,7 @@ def _marked(rows: pa.Table, copy: bool, hot: bool) -> list[pa.RecordBatch]:
 
 
 def find_repeats(texts: DataFrame, hot_contexts: int = HOT_CONTEXTS) -> DataFrame:
-    """Ranges of bytes to remove: doc, start, end.  They may overlap, or pass the end of a text.
+    """Ranges of bytes to remove: doc, start, end.  They may overlap.
 
     Equal contexts are found by their hashes; only different ones around one anchor
     are sorted as suffixes.
@@ -297,10 +297,9 @@ def find_repeats(texts: DataFrame, hot_contexts: int = HOT_CONTEXTS) -> DataFram
     path, met_path = scratch_dir(spark, "anchors"), scratch_dir(spark, "met-anchors")
     suspect_anchors(texts).write.parquet(path)
     found = spark.read.parquet(path)
-    _met_contexts(found.where("end IS NULL").drop("end"), hot_contexts).write.parquet(met_path)
+    _met_contexts(found.where("anchor IS NOT NULL"), hot_contexts).write.parquet(met_path)
     met = spark.read.parquet(met_path)
-    copies = found.where("end IS NOT NULL").select("doc", F.col("at").alias("start"), "end").union(
-        met.where("copy").select("doc", F.greatest(F.col("at") - REACH, F.lit(0)), F.col("at") + LENGTH))
+    copies = found.where("anchor IS NULL").select("doc", F.col("at").alias("start"), "end").union(met.where("copy").select("doc", "at", "end"))
     contexts = stage(_cut_contexts(texts, met.where("NOT copy").drop("copy")))
     return (copies.union(_sorted_spans(contexts.where("not hot").drop("hot")))
             .union(_hot_spans(contexts.where("hot").drop("hot"))))
@@ -319,16 +318,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                    F.xxhash64(text).alias("text"))
     texts = docs.select(key.alias("doc"), text.alias("text"))
     spans = find_repeats(texts).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = texts.join(spans, "doc", "left").select("doc", "text", "spans")
+    joined = packed(texts).join(spans, "doc", "left").select("doc", "packed", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, unpack = [], ZstdDecompressor().decompress
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                raw = np.frombuffer(text.encode(), np.uint8)
+                raw = np.frombuffer(unpack(text), np.uint8)
                 gone = np.zeros(len(raw) + 1, bool)
                 for span in found or ():
-                    gone[span["start"]:min(span["end"], len(raw))] = True
+                    gone[span["start"]:span["end"]] = True
                 begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
                 rows.append((len(raw), int(gone.sum()), begins, raw[~gone[:-1]].tobytes()))
             sizes, removed, runs, kept = zip(*rows) if rows else ((), (), (), ())
