@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -54,6 +55,8 @@ def _cell(v):
         return None
     if isinstance(v, (bool, np.bool_, str)):
         return v
+    if type(v) is date:  # DuckDB gives days as timestamps
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "__float__"):
         return float(v)
     return v

@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -42,6 +42,22 @@ def test_amendments_count_once(spark):
     assert st.restated_spend(spark.createDataFrame([], REPORTS)).count() == 0
 
 
+def test_spend_known_at_each_month_end(spark):
+    rows = [
+        version(1, 1, 0, "Acme", 100), version(2, 1, 70, "Acme", 70),  # amended in March
+        version(3, 2, 30, "Acme", 9), version(4, 2, 30, "Acme", None),  # replaced at once
+        version(5, 3, 35, "Bolt", 10), version(6, 3, 65, "Acme", 12, year=2022),  # moved in March
+        version(7, 4, 100, None, 5),  # the last month
+    ]
+    month = lambda m: date(2021, m, 1)
+    expected = [("Acme", 2021, month(1), 100, 2), ("Acme", 2021, month(2), 100, 2), ("Acme", 2021, month(3), 70, 2), ("Acme", 2021, month(4), 70, 2),
+                ("Acme", 2022, month(3), 12, 1), ("Acme", 2022, month(4), 12, 1),
+                ("Bolt", 2021, month(2), 10, 1), ("Bolt", 2021, month(3), 0, 0), ("Bolt", 2021, month(4), 0, 0)]
+    for order in (rows, rows[::-1]):
+        assert sorted(map(tuple, st.spend_known_at(spark.createDataFrame(order, REPORTS)).collect())) == expected
+    assert st.spend_known_at(spark.createDataFrame([], REPORTS)).count() == 0
+
+
 def test_bills_in_all_spellings(spark):
     rows = [
         version(1, 1, 0, "Acme", 10, "H.R. 12, hr12 and S.7; U.S. 770", "H.R.12 again", None),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,22 @@ def test_stream_with_only_rejected_pages_leaves_empty_tables(spark):
                             keep_annual=True).awaitTermination()
     assert st.read_filings(spark, os.path.join(run, "t")).count() == 0
     assert st.read_annual(spark, os.path.join(run, "t")).count() == 0
+
+
+def test_a_late_page_joins_two_sessions(spark):
+    run = tempfile.mkdtemp(prefix="lobbyspark-sessions-")
+    schema = "request_alias string, fetched_at timestamp, http_status int"
+    at = lambda minute, second=0: datetime(2024, 5, 1, 10 + minute // 60, minute % 60, second)
+    # Made-up fetches: exactly 30 minutes apart is one session, a second more is two.
+    batches = [
+        ([("ACME", at(0), 200), ("ACME", at(30), 429), ("ACME", at(60, 1), 500), ("acme", at(0), None), (None, at(5), 200)],
+         [("ACME", 0, 30, 2, 1, 0), ("ACME", 60, 60, 1, 0, 1), ("None", 5, 5, 1, 0, 0), ("acme", 0, 0, 1, 0, 1)]),
+        ([("ACME", at(45), 200), ("ACME", at(45), 200)],
+         [("ACME", 0, 60, 5, 1, 1), ("None", 5, 5, 1, 0, 0), ("acme", 0, 0, 1, 0, 1)]),
+    ]
+    minute = lambda t: (t.hour - 10) * 60 + t.minute
+    for rows, expected in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{run}/pages")
+        st.start_session_stream(spark.readStream.schema(schema).parquet(f"{run}/pages"), f"{run}/out", f"{run}/ckpt").awaitTermination()
+        got = st.read_sessions(spark, f"{run}/out").collect()
+        assert sorted((str(r[0]), minute(r[1]), minute(r[2]), *r[3:]) for r in got) == expected
