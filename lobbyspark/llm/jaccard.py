@@ -28,6 +28,10 @@ from lobbyspark.session import scratch_dir, stage
 
 #: Shingles in a region that one task compares; larger regions are split first.
 REGION_SHINGLES = 4_000_000
+#: Members of a region up to which their sketches are compared, each with all.
+SKETCHED_MEMBERS = 2_000
+#: Keys of each set by which close sets are connected before all keys are compared.
+FIRST_KEYS = 3
 
 
 class Likeness(NamedTuple):
@@ -58,7 +62,8 @@ def class_sizes(percent: int) -> np.ndarray:
     """Upper set sizes of the classes that share a number of slices; linked sets are at most one class apart."""
     sizes = [9]
     while sizes[-1] < 1 << 40:
-        sizes.append(max(sizes[-1] * 5 // 4, sizes[-1] * 10_000 // percent ** 2))
+        # Wide classes leave few sets near a top, which have keys in two.
+        sizes.append(max(sizes[-1] * 3 // 2, sizes[-1] * 100 ** 4 // percent ** 4))
     return np.array(sizes)
 
 
@@ -99,13 +104,35 @@ def slice_keys(shingles: np.ndarray, alike: Likeness) -> np.ndarray:
         sums = total[ends[1:]] - total[ends[:-1]]
         names = mix(np.uint64(k << 32) + np.arange(count, dtype=np.uint64))
         found = mix(sums + names)
-        # Empty slices are common to many sets, so they come last.
-        order = np.lexsort((found, ends[1:] == ends[:-1]))
+        # Slices of few shingles are common to many sets, so they come last.
+        order = np.lexsort((found, ends[:-1] - ends[1:]))
         largest = min(limit, 100 * n // alike.percent)
         keys.append(found[order[:(n + largest) * alike.near // alike.far + 1]])
     return np.concatenate(keys)
 
 
+def sketch(shingles: np.ndarray, alike: Likeness) -> bytes:
+    """One bit per part of the shingle space: whether the set has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as bits.
+    """
+    bits = max(64, 1 << int(3 * len(shingles) * alike.near // alike.percent).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).tobytes()
+
+
+def may_link(sizes: np.ndarray, groups: np.ndarray, sketches: list[bytes], alike: Likeness) -> np.ndarray:
+    """Which sets can, by their sketches, link to one of another group."""
+    # A sketch folds to half its length by adding its halves.
+    shortest = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, shortest), 0) for s in sketches]).view(np.uint64)
+    found = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        apart = np.bitwise_count(bits ^ bits[i]).sum(1, dtype=np.int64)
+        found[i] = ((alike.far * apart <= alike.near * (sizes + sizes[i])) & (groups != groups[i])).any()
+    return found
+
+
 class View(NamedTuple):
     """A region seen from its pivot."""
 
@@ -199,7 +226,7 @@ def region_links(sets: list[np.ndarray], alike: Likeness = Likeness()) -> list[t
 
 
 def _profiles(docs: DataFrame, alike: Likeness) -> DataFrame:
-    """doc_id, set name, set size and slice keys of every row; a text without words has no name."""
+    """doc_id, set name, set size, sketch and slice keys of every row; a text without words has no name."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, offsets in text_pieces(batch):
@@ -208,12 +235,12 @@ def _profiles(docs: DataFrame, alike: Likeness) -> DataFrame:
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([len(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))], ["doc_id", "node", "n", "keys"])
+                     pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s, alike) for s in sets], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))], ["doc_id", "node", "n", "sketch", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return slim.mapInArrow(profile, f"doc_id {kind}, node bigint, n bigint, keys array<bigint>")
+    return slim.mapInArrow(profile, f"doc_id {kind}, node bigint, n bigint, sketch binary, keys array<bigint>")
 
 
 def _sets(docs: DataFrame, profiles: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -270,6 +297,17 @@ def _split(members: DataFrame, sets: DataFrame, sizes: DataFrame, alike: Likenes
         compare, "region bigint, node bigint, slack bigint, keys array<bigint>")
 
 
+def _different_regions(spread: DataFrame) -> DataFrame:
+    """The distinct rows (region, node) of regions with two members or more, of regions with the same members only one.
+
+    Copies with few changes, and members of one template, meet in many regions.
+    """
+    shared = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"),
+                                          F.bit_xor(F.xxhash64("node")).alias("all")).where("a != b")
+    different = shared.groupBy("a", "b", "members", "all").agg(F.min("region").alias("region"))
+    return spread.join(different, "region", "left_semi").select("region", "node")
+
+
 def _links(members: DataFrame, sets: DataFrame, alike: Likeness = Likeness(), most: int = REGION_SHINGLES) -> DataFrame:
     """Links (src, dst) that connect all linked sets which meet in a region (region, node)."""
     found = []
@@ -277,7 +315,7 @@ def _links(members: DataFrame, sets: DataFrame, alike: Likeness = Likeness(), mo
         sizes = stage(members.join(sets.select("node", "n"), "node").groupBy("region").agg(
             F.sum("n").alias("size"), F.count("*").alias("members")))
         small = members.join(sizes.where(F.col("size") <= most), "region", "left_semi")
-        found.append(small.join(sets, "node").select("region", "node", "shingles").groupBy("region").applyInPandas(
+        found.append(sets.join(broadcast_if_small(small), "node").select("region", "node", "shingles").groupBy("region").applyInPandas(
             lambda rows: _region_links(rows, alike), "src bigint, dst bigint"))
         large = sizes.where((F.col("size") > most) & (F.col("members") > 1))
         if large.isEmpty():
@@ -286,18 +324,38 @@ def _links(members: DataFrame, sets: DataFrame, alike: Likeness = Likeness(), mo
         closest = seen.groupBy("region").agg(F.min(F.struct("slack", "node")).alias("c"))
         found.append(seen.join(closest, "region").where(F.col("slack") + F.col("c.slack") <= 0).select(
             F.col("node").alias("src"), F.col("c.node").alias("dst")))
-        spread = seen.select("node", F.explode("keys").alias("region"))
-        shared = spread.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"),
-                                              F.bit_xor(F.xxhash64("node")).alias("all")).where("a != b")
-        # Members of one template share many differences; regions of the same members count once.
-        different = shared.groupBy("a", "b", "members", "all").agg(F.min("region").alias("region"))
-        members = stage(spread.join(different, "region", "left_semi").select("region", "node").distinct())
+        members = stage(_different_regions(seen.select("node", F.explode("keys").alias("region")).distinct()))
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
     return links.distinct()
 
 
+def _may_link(members: DataFrame, facts: DataFrame, alike: Likeness) -> DataFrame:
+    """The members (region, node) that can link to one of another group; all of a large region.
+
+    ``facts`` has node, group, n and sketch.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for region, sets in zip(batch.column(0), batch.column(1)):
+                nodes, groups, sizes = (sets.values.field(c).to_numpy() for c in ("node", "group", "n"))
+                near = nodes[may_link(sizes, groups, sets.values.field("sketch").to_pylist(), alike)]
+                yield pa.RecordBatch.from_arrays([pa.repeat(region, len(near)), pa.array(near)], ["region", "node"])
+
+    sizes = stage(members.groupBy("region").agg(F.count("*").alias("members")).where(F.col("members") > SKETCHED_MEMBERS))
+    large = F.broadcast(sizes.select("region"))
+    known = members.join(large, "region", "left_anti").join(facts, "node").groupBy("region").agg(
+        F.collect_list(F.struct("node", "group", "n", "sketch")).alias("sets"))
+    return known.mapInArrow(choose, "region bigint, node bigint").union(members.join(large, "region", "left_semi"))
+
+
+def _meeting_links(docs: DataFrame, profiles: DataFrame, members: DataFrame, alike: Likeness) -> DataFrame:
+    """Links that connect the linked sets among the members of regions (region, node)."""
+    sets = stage(_sets(docs, profiles, stage(members.select("node").distinct()), alike.shingle_words))
+    return stage(_links(members, sets, alike))
+
+
 def near_duplicate_groups(docs: DataFrame, alike: Likeness = Likeness()) -> DataFrame:
     """Groups of documents connected by links: doc_id, n_shingles, component_id.
 
@@ -309,13 +367,19 @@ def near_duplicate_groups(docs: DataFrame, alike: Likeness = Likeness()) -> Data
     path = scratch_dir(spark, "shingle-profiles")
     _profiles(docs, alike).write.parquet(path)
     profiles = spark.read.parquet(path)
-    keys = profiles.select("node", F.explode("keys").alias("region"))
-    shared = stage(keys.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").select("region", "pivot"))
-    meeting = keys.join(broadcast_if_small(shared), "region").where("node != pivot").select(F.col("pivot").alias("region"), "node").distinct()
-    meeting = stage(meeting)
-    members = stage(meeting.union(meeting.select("region", F.col("region").alias("node")).distinct()))
-    sets = stage(_sets(docs, profiles, stage(members.select("node").distinct()), alike.shingle_words))
-    labels = connected_components(stage(_links(members, sets, alike)))
+    # Most linked sets share one of their first keys.  Once those are connected, only
+    # regions where different groups meet can hold links that matter.
+    first = profiles.select("node", F.explode(F.slice(F.array_sort("keys"), 1, FIRST_KEYS)).alias("region")).distinct()
+    close = _meeting_links(docs, profiles, stage(_different_regions(first)), alike)
+    groups = connected_components(close)
+    grouped = profiles.join(broadcast_if_small(groups), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    keys = grouped.select("node", "group", F.explode("keys").alias("region"))
+    mixed = stage(keys.groupBy("region").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("region"))
+    meeting = stage(keys.select("region", "node").join(broadcast_if_small(mixed), "region").distinct())
+    facts = grouped.where(F.col("node").isNotNull()).select("node", "group", "n", "sketch").dropDuplicates(["node"])
+    rest = stage(_may_link(stage(_different_regions(meeting)), facts, alike))
+    far = _meeting_links(docs, profiles, stage(_different_regions(rest)), alike)
+    labels = connected_components(close.union(far))
     named = profiles.select("doc_id", "node", "n").join(broadcast_if_small(labels), "node", "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component"))
     named = stage(named)
