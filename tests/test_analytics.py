@@ -199,6 +199,15 @@ def test_near_duplicates_on_made_up_copies(spark):
     assert got == {("d1", "d2"): 1.0, ("d1", "d3"): j13, ("d2", "d3"): j13}
 
 
+def test_pairs_of_identical_issue_texts_are_not_shuffled(spark):
+    text = "made-up words about export controls on advanced chips"
+    f = spark.createDataFrame([(f"d{i:02d}", text) for i in range(30)], "filing_uuid string, specific_issues string")
+    pairs = near_duplicate_pairs(f)
+    assert pairs.count() == pairs.distinct().count() == 30 * 29 // 2
+    # The pairs come straight from the last joins; nothing groups them again.
+    assert pairs._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_forecast_matches_least_squares(filings):
     annual = annual_totals(filings)
     got = {r.company: r for r in ml.spend_forecast(annual).collect()}
