@@ -7,6 +7,10 @@ most of its members have, and each member is described by its differences from
 it.  Two members that link either are close enough to the pivot for the triangle
 inequality to say so, or share a difference.  So a region splits by differences
 into regions of half its members at most, until each fits one task.
+
+Close copies share many slices, so a few of these connect most of them first.
+After that only regions where different groups meet are compared, without the
+members whose sketches show that they link to no other group.
 """
 
 from __future__ import annotations
